@@ -3,11 +3,12 @@
 Pairing consecutive rows needs every row of a (user, bucket) group in order,
 and rows may arrive late, after later buckets.  Each micro-batch therefore
 
-1. appends its rows to a row store partitioned by bucket and batch id,
-   overwriting only its own partitions, so a replayed batch replaces itself;
-2. recomputes the flow counts of the buckets the batch touched from all
-   stored rows of those buckets (partition pruning reads only those); and
-3. overwrites exactly those buckets' partitions of the result table.
+1. appends its rows to a row store partitioned by bucket group (``part``,
+   24 buckets by default) and batch id, overwriting only its own partitions,
+   so a replayed batch replaces itself;
+2. recomputes the flow counts of the bucket groups the batch touched from
+   all stored rows of those groups (partition pruning reads only those); and
+3. overwrites exactly those groups' partitions of the result table.
 
 Every step is idempotent per batch id, and the stream's checkpoint records
 which batches committed, so a restart neither loses nor double-counts rows.
@@ -38,30 +39,45 @@ def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
     )
 
 
-def _update(state_dir: str, interval: float):
+def _part(bucket, buckets_per_part: int):
+    return F.floor(bucket / F.lit(buckets_per_part)).cast("bigint")
+
+
+def _update(state_dir: str, interval: float, buckets_per_part: int):
     rows_path = f"{state_dir}/{_ROW_STORE}"
     edges_path = f"{state_dir}/{_EDGES}"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("uid", "time", "location").withColumn("bucket", tc.index_of("time", interval))
-        _write_partitions(rows.withColumn("batch", F.lit(batch_id)), rows_path, ["bucket", "batch"])
-        stored = spark.read.parquet(rows_path).withColumn("bucket", F.col("bucket").cast("bigint"))
-        touched = stored.filter(F.col("batch") == batch_id).select("bucket").distinct()
-        affected = stored.join(touched, "bucket", "left_semi").select("uid", "time", "location")
-        edges = fl.flow_counts(affected, interval)
-        _write_partitions(edges, edges_path, ["bucket"])
+        rows = batch.select("uid", "time", "location").withColumn(
+            "part", _part(tc.index_of("time", interval), buckets_per_part)
+        )
+        _write_partitions(rows.withColumn("batch", F.lit(batch_id)), rows_path, ["part", "batch"])
+        stored = spark.read.parquet(rows_path).withColumn("part", F.col("part").cast("bigint"))
+        touched = stored.filter(F.col("batch") == batch_id).select("part").distinct()
+        affected = stored.join(touched, "part", "left_semi").select("uid", "time", "location")
+        edges = fl.flow_counts(affected, interval).withColumn("part", _part(F.col("bucket"), buckets_per_part))
+        _write_partitions(edges, edges_path, ["part"])
 
     return update
 
 
 def start_flow_counts(
-    spark: SparkSession, source: str, state_dir: str, interval: float = 3600, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    interval: float = 3600,
+    available_now: bool = True,
+    buckets_per_part: int = 24,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Starts the stream; results live in the Parquet table ``state_dir/edges``."""
-    stream = spark.readStream.schema(schemas.MOVEMENT_SCHEMA).parquet(file_source_path(source))
+    reader = spark.readStream.schema(schemas.MOVEMENT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(file_source_path(source))
     writer = (
-        stream.writeStream.foreachBatch(_update(state_dir, interval))
+        stream.writeStream.foreachBatch(_update(state_dir, interval, buckets_per_part))
         .option("checkpointLocation", f"{state_dir}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
