@@ -7,7 +7,7 @@ variant uses HyperLogLog++ sketches for dumps too large to count exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from geotrace.functions import geo as g
@@ -51,10 +51,10 @@ def profile_web_logs(logs: DataFrame, approximate: bool = False, rsd: float = 0.
     )
 
 
-def profile_web_log_lines(lines: DataFrame) -> DataFrame:
+def profile_web_log_lines(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """The web-log profile over the well-formed lines of a raw dump; ids and
     stations are counted by their field text, verbatim."""
-    split = rd.with_web_log_fields(lines).filter("_ok")
+    split = rd.with_web_log_fields(lines, observation).filter("_ok")
     f = F.col("_f")
     return split.select(
         F.get(f, 0).alias("_t"),

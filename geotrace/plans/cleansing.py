@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from geotrace.functions import text as tx
@@ -81,11 +81,17 @@ class Tidy(NamedTuple):
     rejected: DataFrame
 
 
-def tidy_web_log_lines(lines: DataFrame, salt: str, min_days: float = TIDY_MIN_DAYS, tz_offset: int = WEB_LOG_TZ_OFFSET) -> Tidy:
+def tidy_web_log_lines(
+    lines: DataFrame,
+    salt: str,
+    min_days: float = TIDY_MIN_DAYS,
+    tz_offset: int = WEB_LOG_TZ_OFFSET,
+    observation: Observation | None = None,
+) -> Tidy:
     """Raw web-log lines to cleansed, pseudonymised ``uid, time, location`` rows
     (codes as text) sorted by user and time, plus the code-to-cell dictionary
     whose location text is ``bs,lon,lat``."""
-    parsed = rd.web_log_lines_to_movement(lines)
+    parsed = rd.web_log_lines_to_movement(lines, observation)
     cleaned = materialize(cleanse(parsed.rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location"))
     users = ps.pseudonymize_users(cleaned, salt)
     coded = ps.pseudonymize_locations(users, salt)
@@ -97,18 +103,23 @@ def tidy_web_log_lines(lines: DataFrame, salt: str, min_days: float = TIDY_MIN_D
     return Tidy(movement, coded.dictionary, parsed.rejected)
 
 
-def tidy_call_records(records: DataFrame, min_days: float = TIDY_MIN_DAYS, tz_offset: int = CALL_RECORD_TZ_OFFSET) -> Tidy:
+def tidy_call_records(
+    records: DataFrame,
+    min_days: float = TIDY_MIN_DAYS,
+    tz_offset: int = CALL_RECORD_TZ_OFFSET,
+    observation: Observation | None = None,
+) -> Tidy:
     """Raw call records to cleansed ``uid, time, location`` rows with home anchors,
     original ids kept, sorted by user and time."""
-    parsed = rd.parse_call_records(records)
+    parsed = rd.parse_call_records(records, observation=observation)
     cleaned = cleanse(parsed.rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location")
     return Tidy(sort_movement(cleaned), None, parsed.rejected)
 
 
-def lines_in_box(lines: DataFrame, lon=lg.BOX_LON, lat=lg.BOX_LAT) -> rd.Parsed:
+def lines_in_box(lines: DataFrame, lon=lg.BOX_LON, lat=lg.BOX_LAT, observation: Observation | None = None) -> rd.Parsed:
     """Well-formed raw web-log lines whose position lies in the box (edges
     included), unchanged; malformed lines come back as ``rejected``."""
-    split = rd.with_web_log_fields(lines)
+    split = rd.with_web_log_fields(lines, observation)
     f = F.col("_f")
     lon_v = F.get(f, 25).try_cast("double")
     lat_v = F.get(f, 26).try_cast("double")
@@ -117,14 +128,18 @@ def lines_in_box(lines: DataFrame, lon=lg.BOX_LON, lat=lg.BOX_LAT) -> rd.Parsed:
     return rd.Parsed(rows, split.filter(~F.col("_ok")).select("value"))
 
 
-def city_workflow(lines: DataFrame, salt: str, lon=lg.BOX_LON, lat=lg.BOX_LAT) -> Tidy:
+def city_workflow(
+    lines: DataFrame, salt: str, lon=lg.BOX_LON, lat=lg.BOX_LAT, observation: Observation | None = None
+) -> Tidy:
     """Geo-filter raw lines to the city box, then tidy them as one plan."""
-    boxed = lines_in_box(lines, lon, lat)
+    boxed = lines_in_box(lines, lon, lat, observation)
     tidy = tidy_web_log_lines(boxed.rows, salt)
     return Tidy(tidy.movement, tidy.dictionary, boxed.rejected)
 
 
-def lines_by_day(lines: DataFrame, tz_offset_hours: float = 8.0, pattern: str = "MMdd") -> rd.Parsed:
+def lines_by_day(
+    lines: DataFrame, tz_offset_hours: float = 8.0, pattern: str = "MMdd", observation: Observation | None = None
+) -> rd.Parsed:
     """``day, value``: raw lines labelled ``SET<MMdd>`` by their local request day.
 
     Only the first field (the request time) is checked; lines without a
@@ -132,7 +147,7 @@ def lines_by_day(lines: DataFrame, tz_offset_hours: float = 8.0, pattern: str =
     """
     first = F.substring_index(F.col("value"), "\t", 1)
     ok = F.coalesce(tx.is_decimal(first), F.lit(False))
-    labelled = lines.withColumn("_ok", ok)
+    labelled = rd.count_rejected(lines.withColumn("_ok", ok), "_ok", observation)
     rows = labelled.filter("_ok").select(
         tc.day_label(first.try_cast("double"), tz_offset_hours, pattern=pattern).alias("day"), "value"
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,7 +45,17 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def with_web_log_fields(lines: DataFrame) -> DataFrame:
+def count_rejected(df: DataFrame, ok: str, observation: Observation | None) -> DataFrame:
+    """Attaches ``observation`` (if given) so that the action that consumes ``df``
+    also reports ``rows`` seen and ``rejected`` rows, without a second pass."""
+    if observation is None:
+        return df
+    return df.observe(
+        observation, F.count(F.lit(1)).alias("rows"), F.count_if(~F.col(ok)).alias("rejected")
+    )
+
+
+def with_web_log_fields(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Adds ``_f`` (the tab-separated fields) and ``_ok`` (the line is well-formed)."""
     f = F.split(F.col("value"), "\t", -1)
     out = lines.withColumn("_f", f)
@@ -55,7 +65,7 @@ def with_web_log_fields(lines: DataFrame) -> DataFrame:
         & tx.is_decimal(_field(F.col("_f"), _LON))
         & tx.is_decimal(_field(F.col("_f"), _LAT))
     )
-    return out.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    return count_rejected(out.withColumn("_ok", F.coalesce(ok, F.lit(False))), "_ok", observation)
 
 
 def _typed_field(fields: Column, i: int, name: str, dtype: T.DataType) -> Column:
@@ -87,7 +97,7 @@ def _fail_on(bad: Column, message: Column) -> Column:
     return F.when(bad, F.raise_error(message))
 
 
-def parse_web_log_lines(lines: DataFrame, on_bad: str = "quarantine") -> Parsed:
+def parse_web_log_lines(lines: DataFrame, on_bad: str = "quarantine", observation: Observation | None = None) -> Parsed:
     """Typed web-log rows from raw lines (column ``value``).
 
     ``on_bad="quarantine"`` returns malformed lines as ``rejected`` (column
@@ -95,7 +105,7 @@ def parse_web_log_lines(lines: DataFrame, on_bad: str = "quarantine") -> Parsed:
     ``"fail"`` makes the job fail on the first malformed line it meets.
     """
     _check_on_bad(on_bad)
-    split = with_web_log_fields(lines)
+    split = with_web_log_fields(lines, observation)
     good = split
     if on_bad == "fail":
         good = split.withColumn(
@@ -106,7 +116,7 @@ def parse_web_log_lines(lines: DataFrame, on_bad: str = "quarantine") -> Parsed:
     return Parsed(rows, rejected)
 
 
-def web_log_lines_to_movement(lines: DataFrame) -> Parsed:
+def web_log_lines_to_movement(lines: DataFrame, observation: Observation | None = None) -> Parsed:
     """Movement rows straight from raw web-log lines.
 
     ``uid`` is the subscriber field cut before its first comma (lines whose
@@ -114,7 +124,7 @@ def web_log_lines_to_movement(lines: DataFrame) -> Parsed:
     is the raw text of the station, longitude and latitude fields joined with
     commas, so one station reported at two positions is two locations.
     """
-    split = with_web_log_fields(lines)
+    split = with_web_log_fields(lines, observation)
     f = F.col("_f")
     uid = tx.cut_at_comma(_field(f, _IMSI))
     rows = (
@@ -129,13 +139,13 @@ def web_log_lines_to_movement(lines: DataFrame) -> Parsed:
     return Parsed(rows, split.filter(~F.col("_ok")).select("value"))
 
 
-def web_log_lines_to_points(lines: DataFrame) -> Parsed:
+def web_log_lines_to_points(lines: DataFrame, observation: Observation | None = None) -> Parsed:
     """Weighted points from raw web-log lines: every well-formed line is one point.
 
     ``uid`` is the subscriber field text verbatim (empty text is a user of its
     own); no coordinate range check is applied.
     """
-    split = with_web_log_fields(lines)
+    split = with_web_log_fields(lines, observation)
     f = F.col("_f")
     rows = split.filter("_ok").select(
         F.coalesce(_field(f, _IMSI), F.lit("")).alias("uid"),
@@ -151,7 +161,9 @@ def with_call_record_time(records: DataFrame, tz_offset_hours: float = 0.0) -> D
     return records.withColumn("time", tc.parse_wall_time(F.col("local_time"), tz_offset_hours))
 
 
-def parse_call_records(records: DataFrame, tz_offset_hours: float = 0.0, on_bad: str = "quarantine") -> Parsed:
+def parse_call_records(
+    records: DataFrame, tz_offset_hours: float = 0.0, on_bad: str = "quarantine", observation: Observation | None = None
+) -> Parsed:
     """Movement rows from call records (``uid``, ``local_time``, ``site``).
 
     A record is readable when ``local_time`` is exactly ``yyyy-MM-dd HH:mm:ss``
@@ -161,6 +173,7 @@ def parse_call_records(records: DataFrame, tz_offset_hours: float = 0.0, on_bad:
     _check_on_bad(on_bad)
     timed = with_call_record_time(records, tz_offset_hours)
     ok = F.col("time").isNotNull() & F.col("site").isNotNull()
+    timed = count_rejected(timed.withColumn("_ok", ok), "_ok", observation).drop("_ok")
     good = timed
     if on_bad == "fail":
         good = timed.withColumn(
