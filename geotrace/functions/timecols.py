@@ -60,21 +60,15 @@ def parse_wall_time(text, tz_offset_hours: float = 0.0) -> Column:
     session time zone plays no part.
     """
     t = _col(text)
-    valid_text = t.rlike(DATETIME_REGEX)
 
     def part(start: int, length: int) -> Column:
         return F.substring(t, start, length).try_cast("int")
 
-    ntz = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-    )
-    seconds = (
-        F.unix_date(F.to_date(ntz)).cast("double") * DAY_SECONDS
-        + F.hour(ntz) * HOUR_SECONDS
-        + F.minute(ntz) * 60
-        + F.second(ntz)
-    )
-    return F.when(valid_text & ntz.isNotNull(), seconds - F.lit(float(tz_offset_hours) * HOUR_SECONDS))
+    y, mo, d, h, mi, sec = part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
+    valid = t.rlike(DATETIME_REGEX) & F.try_make_timestamp_ntz(y, mo, d, h, mi, sec).isNotNull()
+    # make_date only runs on rows already known to name a real date.
+    seconds = F.unix_date(F.make_date(y, mo, d)).cast("double") * DAY_SECONDS + h * HOUR_SECONDS + mi * 60 + sec
+    return F.when(valid, seconds - F.lit(float(tz_offset_hours) * HOUR_SECONDS))
 
 
 def wall_time_text(time, tz_offset_hours: float = 0.0) -> Column:

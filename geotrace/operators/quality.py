@@ -24,14 +24,19 @@ def daily_activity(movement: DataFrame, slot: float = tc.SLOT_SECONDS) -> DataFr
     )
 
 
-def user_activity(movement: DataFrame, slot: float = tc.SLOT_SECONDS) -> DataFrame:
-    """``uid, n_days, obs_per_day, slots_per_day, n_locations``.
+def _activity_cells(movement: DataFrame, slot: float) -> DataFrame:
+    """Rows per (user, day, slot, location): the one pre-aggregate of the raw
+    rows from which every per-user figure is derived, so the raw table is read
+    once and combined map-side before anything is shuffled."""
+    return movement.groupBy(
+        "uid", tc.day_of("time").alias("day"), tc.index_of("time", slot).alias("slot"), "location"
+    ).agg(F.count(F.lit(1)).alias("_n"))
 
-    The daily averages are integer divisions of the totals by the number of
-    active days.
-    """
+
+def _user_activity_from(cells: DataFrame) -> DataFrame:
     per_user = (
-        daily_activity(movement, slot)
+        cells.groupBy("uid", "day")
+        .agg(F.sum("_n").alias("n_obs"), F.count_distinct("slot").alias("n_slots"))
         .groupBy("uid")
         .agg(
             F.count(F.lit(1)).alias("n_days"),
@@ -39,7 +44,7 @@ def user_activity(movement: DataFrame, slot: float = tc.SLOT_SECONDS) -> DataFra
             F.sum("n_slots").alias("_slots"),
         )
     )
-    locations = movement.select("uid", "location").distinct().groupBy("uid").agg(F.count(F.lit(1)).alias("n_locations"))
+    locations = cells.select("uid", "location").distinct().groupBy("uid").agg(F.count(F.lit(1)).alias("n_locations"))
     return per_user.join(locations, "uid", "inner").select(
         "uid",
         "n_days",
@@ -49,6 +54,15 @@ def user_activity(movement: DataFrame, slot: float = tc.SLOT_SECONDS) -> DataFra
     )
 
 
+def user_activity(movement: DataFrame, slot: float = tc.SLOT_SECONDS) -> DataFrame:
+    """``uid, n_days, obs_per_day, slots_per_day, n_locations``.
+
+    The daily averages are integer divisions of the totals by the number of
+    active days.
+    """
+    return _user_activity_from(_activity_cells(movement, slot))
+
+
 def quality_users(
     movement: DataFrame,
     min_days: float = 1,

@@ -1,18 +1,19 @@
 """Ordered scans over a key's whole history that never put one key in one task.
 
-A user's rows must sometimes be read in order across their whole history: the
-previous row of every row, or a running count of events.  A window partitioned
-by user alone would send all of a heavy user's rows to one task.  Instead the
-rows are cut into time chunks, the window runs per (key, chunk), and a small
-table with one row per (key, chunk) carries what crosses a chunk boundary: the
-last row of the previous chunk, or the running total before the chunk.  That
-table has at most one row per key and chunk, so its own per-key window stays
-small however skewed the keys are.
+Some steps read a user's rows in order across their whole history: each row
+needs the previous row, and runs of rows ("segments": stays, bursts) are
+numbered by counting the rows that open one.  A window partitioned by user
+alone would send all of a heavy user's rows to one task.  Instead rows are cut
+into time chunks and the window runs per (key, chunk).  What crosses a chunk
+boundary (the last row of the previous chunk, and the number of segments
+opened before the chunk) is carried by a summary with one row per (key,
+chunk), whose own per-key window is small however skewed the keys are.  The
+summary is joined back once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,64 +22,57 @@ from geotrace.functions import timecols as tc
 
 CHUNK_SECONDS = 3600
 
+# A rule deciding whether a row opens a new segment, given the previous row's
+# time and location and this row's; the previous values are never null here.
+BreakRule = Callable[[Column, Column, Column, Column], Column]
 
-def with_chunk(df: DataFrame, time: str = "time", chunk_seconds: float = CHUNK_SECONDS, name: str = "_chunk") -> DataFrame:
-    return df.withColumn(name, tc.index_of(F.col(time), chunk_seconds))
 
-
-def with_previous(
+def segments(
     df: DataFrame,
     keys: Sequence[str],
-    chunk: str,
     order: Sequence[Column],
-    carry: Sequence[str],
-    prefix: str = "prev_",
+    opens: BreakRule,
+    time: str = "time",
+    location: str = "location",
+    chunk_seconds: float = CHUNK_SECONDS,
 ) -> DataFrame:
-    """Adds ``prefix + c`` for each carried column: its value on the previous row
-    of the same key, across chunk boundaries (null on the key's first row),
-    ``_first_in_chunk`` marking the first row of each (key, chunk), and ``_pos``,
-    the row's position in its chunk.  Later scans of the same rows should order
-    by ``_pos`` so that rows tied on every order column keep one order."""
+    """Adds ``prev_time`` and ``prev_location`` (the previous row of the same key
+    in ``order``, null on the key's first row) and ``segment``: 1 plus the
+    number of earlier rows of the key that open a segment by ``opens``; the
+    key's first row always opens one.
+    """
     keys = list(keys)
-    w = Window.partitionBy(*keys, chunk).orderBy(*order)
-    scanned = df.withColumn("_rn", F.row_number().over(w))
-    for c in carry:
-        scanned = scanned.withColumn(prefix + c, F.lag(c).over(w))
-    tails = scanned.groupBy(*keys, chunk).agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]), F.col("_rn")).alias("_tail")
+    t, loc = F.col(time), F.col(location)
+    rows = df.withColumn("_chunk", tc.index_of(t, chunk_seconds))
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (
+        rows.withColumn("_pos", F.row_number().over(w))
+        .withColumn("_pt", F.lag(t).over(w))
+        .withColumn("_pl", F.lag(loc).over(w))
     )
-    prev_tail = tails.select(
-        *keys,
-        chunk,
-        F.lag("_tail").over(Window.partitionBy(*keys).orderBy(chunk)).alias("_prev_tail"),
+    rows = rows.withColumn(
+        "_ib", F.when(F.col("_pos") > 1, opens(F.col("_pt"), F.col("_pl"), t, loc).cast("int")).otherwise(F.lit(0))
+    ).withColumn("_icum", F.sum("_ib").over(running))
+    summary = rows.groupBy(*keys, "_chunk").agg(
+        F.min_by(F.struct(t.alias("t"), loc.alias("l")), F.col("_pos")).alias("_head"),
+        F.max_by(F.struct(t.alias("t"), loc.alias("l")), F.col("_pos")).alias("_tail"),
+        F.sum("_ib").alias("_nib"),
     )
-    joined = scanned.join(prev_tail, [*keys, chunk], "inner")
-    first = F.col("_rn") == 1
-    for c in carry:
-        joined = joined.withColumn(
-            prefix + c, F.when(first, F.col("_prev_tail").getField(c)).otherwise(F.col(prefix + c))
-        )
-    return joined.withColumn("_first_in_chunk", first).withColumnRenamed("_rn", "_pos").drop("_prev_tail")
-
-
-def with_running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    chunk: str,
-    order: Sequence[Column],
-    flag: str,
-    name: str,
-) -> DataFrame:
-    """Adds ``name``: the number of rows of the same key, up to and including this
-    one in the given order, whose integer ``flag`` is 1 (a running sum)."""
-    keys = list(keys)
-    w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = df.withColumn("_cum", F.sum(F.col(flag)).over(w))
-    totals = scanned.groupBy(*keys, chunk).agg(F.sum(F.col(flag)).alias("_tot"))
-    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, chunk, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
+    wk = Window.partitionBy(*keys).orderBy("_chunk")
+    summary = summary.withColumn("_prev", F.lag("_tail").over(wk))
+    head_opens = F.when(F.col("_prev").isNull(), F.lit(1)).otherwise(
+        opens(F.col("_prev.t"), F.col("_prev.l"), F.col("_head.t"), F.col("_head.l")).cast("int")
+    )
+    summary = summary.withColumn("_hb", head_opens).withColumn(
+        "_off",
+        F.coalesce(F.sum(F.col("_nib") + F.col("_hb")).over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    first = F.col("_pos") == 1
     return (
-        scanned.join(offsets, [*keys, chunk], "inner")
-        .withColumn(name, (F.col("_off") + F.col("_cum")).cast("bigint"))
-        .drop("_off", "_cum")
+        rows.join(summary.select(*keys, "_chunk", "_prev", "_hb", "_off"), [*keys, "_chunk"], "inner")
+        .withColumn("prev_time", F.when(first, F.col("_prev.t")).otherwise(F.col("_pt")))
+        .withColumn("prev_location", F.when(first, F.col("_prev.l")).otherwise(F.col("_pl")))
+        .withColumn("segment", (F.col("_off") + F.col("_hb") + F.col("_icum")).cast("bigint"))
+        .drop("_chunk", "_pos", "_pt", "_pl", "_ib", "_icum", "_prev", "_hb", "_off")
     )

@@ -151,22 +151,18 @@ def stays(movement: DataFrame, gap: float = 21600, keep_last: bool = True, chunk
     silence of ``gap`` seconds or more; it spans its first to its last row.
     ``keep_last=False`` drops each user's final stay, as the original code did.
     """
-    rows = sq.with_chunk(movement.select("uid", "time", "location", *(["seq"] if "seq" in movement.columns else [])), chunk_seconds=chunk_seconds)
-    order = order_columns(rows)
-    rows = sq.with_previous(rows, ["uid"], "_chunk", order, ["time", "location"])
-    brk = (
-        F.col("prev_time").isNull()
-        | (F.col("prev_location") != F.col("location"))
-        | (F.col("time") - F.col("prev_time") >= F.lit(float(gap)))
-    )
-    rows = rows.withColumn("_break", brk.cast("int"))
-    rows = sq.with_running_count(rows, ["uid"], "_chunk", [F.col("_pos")], "_break", "_stay")
-    out = rows.groupBy("uid", "_stay").agg(
+    rows = movement.select("uid", "time", "location", *(["seq"] if "seq" in movement.columns else []))
+
+    def opens(pt, pl, t, loc):
+        return (pl != loc) | (t - pt >= F.lit(float(gap)))
+
+    rows = sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds)
+    out = rows.groupBy("uid", "segment").agg(
         F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.first("location").alias("location")
     )
     if not keep_last:
-        last = out.groupBy("uid").agg(F.max("_stay").alias("_last"))
-        out = out.join(last, "uid", "inner").filter(F.col("_stay") < F.col("_last"))
+        last = out.groupBy("uid").agg(F.max("segment").alias("_last"))
+        out = out.join(last, "uid", "inner").filter(F.col("segment") < F.col("_last"))
     return out.select("uid", "start_time", "end_time", "location")
 
 
@@ -179,31 +175,31 @@ def drop_repeats_anchored(movement: DataFrame, span: float = 60, chunk_seconds:
     row's.  Example: one location at 0, 40, 80, 120, 140 keeps 0, 80 and 140.
 
     A silence of ``span`` or more always opens a window, so rows are first cut
-    into bursts at such gaps (with a chunked scan); only the start times inside
+    into bursts at such gaps with a chunked scan; only the window starts inside
     one burst need a sequential fold, which runs over that burst's sorted
     distinct times.
     """
     base_cols = ["uid", "time", "location", *(["seq"] if "seq" in movement.columns else [])]
-    rows = sq.with_chunk(movement.select(*base_cols), chunk_seconds=chunk_seconds)
-    order = order_columns(rows)
-    rows = sq.with_previous(rows, ["uid"], "_chunk", order, ["time", "location"])
-    opens_burst = F.col("prev_time").isNull() | (F.col("time") - F.col("prev_time") >= F.lit(float(span)))
-    rows = rows.withColumn("_burst_start", opens_burst.cast("int"))
-    rows = sq.with_running_count(rows, ["uid"], "_chunk", [F.col("_pos")], "_burst_start", "_burst")
+    rows = movement.select(*base_cols)
+
+    def opens(pt, pl, t, loc):
+        return t - pt >= F.lit(float(span))
+
+    rows = sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds)
     s = F.lit(float(span))
     starts = (
-        rows.groupBy("uid", "_burst")
+        rows.groupBy("uid", "segment")
         .agg(F.array_sort(F.collect_set("time")).alias("_times"))
         .select(
             "uid",
-            "_burst",
+            "segment",
             F.aggregate(
                 F.slice("_times", 2, F.greatest(F.size("_times") - 1, F.lit(0))),
                 F.array(F.get(F.col("_times"), 0)),
                 lambda acc, t: F.when(t >= F.element_at(acc, -1) + s, F.concat(acc, F.array(t))).otherwise(acc),
             ).alias("_starts"),
         )
-        .select("uid", "_burst", F.explode("_starts").alias("time"))
+        .select("uid", "segment", F.explode("_starts").alias("time"))
         .withColumn("_opens", F.lit(True))
     )
     first_of_time = F.col("prev_time").isNull() | (F.col("prev_time") != F.col("time"))
@@ -212,4 +208,4 @@ def drop_repeats_anchored(movement: DataFrame, span: float = 60, chunk_seconds:
         | F.col("prev_location").isNull()
         | (F.col("prev_location") != F.col("location"))
     )
-    return rows.join(starts, ["uid", "_burst", "time"], "left").filter(keep).select(*base_cols)
+    return rows.join(starts, ["uid", "segment", "time"], "left").filter(keep).select(*base_cols)

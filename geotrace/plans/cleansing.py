@@ -48,8 +48,9 @@ def cleanse(
     Quality is judged on the raw rows; smoothing and repeat removal follow; the
     home is inferred from the cleaned rows.  With ``add_home`` users without a
     home are dropped and their anchor rows are added (``anchor`` true).
-    With ``checkpoint`` the cleaned rows are written to the shared checkpoint
-    folder before the home step, which reads them three times.
+    With ``checkpoint`` the cleaned rows are written as a table under the
+    shared checkpoint folder before the home step, which reads them three
+    times.
     """
     kept = qa.keep_quality_users(
         movement,
@@ -65,7 +66,7 @@ def cleanse(
     )
     if add_home:
         if checkpoint:
-            cleaned = materialize(cleaned)
+            cleaned = materialize(cleaned, "cleansed")
         return hm.add_home_states(cleaned, tz_offset)
     return cleaned.withColumn("anchor", F.lit(False))
 
@@ -92,7 +93,7 @@ def tidy_web_log_lines(
     (codes as text) sorted by user and time, plus the code-to-cell dictionary
     whose location text is ``bs,lon,lat``."""
     parsed = rd.web_log_lines_to_movement(lines, observation)
-    cleaned = materialize(cleanse(parsed.rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location"))
+    cleaned = cleanse(parsed.rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location")
     users = ps.pseudonymize_users(cleaned, salt)
     coded = ps.pseudonymize_locations(users, salt)
     movement = sort_movement(

@@ -49,13 +49,17 @@ def file_source_path(path: str) -> str:
     return path
 
 
-def materialize(df):
-    """Writes ``df`` to the shared checkpoint folder and returns a DataFrame that
-    reads it back, cutting the lineage.
+def materialize(df, name: str = "stage"):
+    """Writes ``df`` as a Parquet table in a fresh folder under the shared
+    checkpoint folder and returns a DataFrame that reads it back, cutting the
+    lineage.
 
     Used where a large intermediate result feeds several later steps: the plan
-    above it is computed once, and a lost executor costs a re-read of the
-    checkpoint instead of a recomputation from the raw input.
+    above it is computed once (a reliable ``checkpoint()`` would compute it a
+    second time to save it), and a lost executor costs a re-read of the table
+    instead of a recomputation from the raw input.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
