@@ -43,7 +43,7 @@ def flow_counts(movement: DataFrame, interval: float = 3600) -> DataFrame:
 
 def filter_flows(flows: DataFrame, min_count: int = 5, by: str = "users") -> DataFrame:
     """Keeps edges with at least ``min_count`` distinct users (``by="users"``) or
-    trips (``by="trips"``, as the original flow job thresholds)."""
+    trips (``by="trips"``)."""
     if by not in ("users", "trips"):
         raise ValueError(f"by must be 'users' or 'trips', not {by!r}")
     return flows.filter(F.col("n_users" if by == "users" else "n_trips") >= min_count)

@@ -4,7 +4,7 @@ Each distinct (user, location, hour) seen at local night (22:00 to 07:59) is
 one visit.  A visit weighs ``exp(-(h - 3)^2 / 32)``: a Gaussian with mean 03:00
 and standard deviation 4 hours scaled to peak at 1.  By default the hour ``h``
 is the local hour of day, so 22:00 and 23:00 sit 19 and 20 hours from the peak
-and weigh almost nothing, as the original rule computes it.  With
+and weigh almost nothing.  With
 ``circular=True`` they count as -2 and -1, just before midnight.
 
 A user's home is the location with the highest summed weight; scores are

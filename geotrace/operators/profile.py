@@ -86,7 +86,8 @@ def profile_call_records(records: DataFrame, tz_offset_hours: float = 0.0) -> Da
 
 
 def profile_lines_text(profile: DataFrame) -> DataFrame:
-    """The five labelled text lines of a profile, in the original tuple layout."""
+    """The five labelled text lines of a profile: ``(Records:,n)``, ``(LON:,min,max)``,
+    ``(LAT:,min,max)``, ``(TotalUsers:,n)``, ``(TotalBS:,n)``."""
     def num(c: str) -> Column:
         return F.coalesce(F.col(c).cast("string"), F.lit("null"))
 

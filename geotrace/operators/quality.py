@@ -75,7 +75,7 @@ def quality_users(
     """``uid`` of every user meeting all four thresholds (inclusive).
 
     ``slot_rule="slots"`` tests distinct half-hour slots per day.
-    ``slot_rule="observations"`` reproduces the original code, whose slot figure
+    ``slot_rule="observations"`` is the compatibility mode whose slot figure
     is the observation figure again, so it tests observations per day against
     the larger of the two thresholds.
     """

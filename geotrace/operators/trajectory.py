@@ -70,7 +70,8 @@ def oscillating_pairs(
 
     A switch from ``p`` to ``c`` is filed under (rarer, commoner) by the user's
     whole-history row counts.  On equal counts it is filed as (p, c), so the two
-    directions count apart, as the original code does; ``merge_ties=True``
+    directions count apart (and if both reach the threshold the labels swap);
+    ``merge_ties=True``
     files both directions with the smaller location text as the major.
     """
     return _pairs(_switches(movement, slot, merge_ties), min_switches).select(
@@ -149,7 +150,7 @@ def stays(movement: DataFrame, gap: float = 21600, keep_last: bool = True, chunk
 
     A stay starts at the user's first row, at a location change, and after a
     silence of ``gap`` seconds or more; it spans its first to its last row.
-    ``keep_last=False`` drops each user's final stay, as the original code did.
+    ``keep_last=False`` drops each user's final stay (compatibility mode).
     """
     rows = movement.select("uid", "time", "location", *(["seq"] if "seq" in movement.columns else []))
 

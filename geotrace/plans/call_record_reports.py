@@ -187,3 +187,9 @@ JOIN w ON m.uid = w.uid AND floor((floor(m.time / 86400) + 3) / 7)::BIGINT = w.w
 def tidy_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw call records to cleansed rows with home anchors, ids kept, sorted."""
     return cl.tidy_call_records(_records(spark, data_dir)).movement
+
+
+def tidy_call_record_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-hour flows made by at least five callers over the cleansed call
+    records (quality users, smoothed, de-duplicated, with home anchors)."""
+    return fl.flow_report(cl.tidy_call_records(_records(spark, data_dir)).movement, 21600, 5, "users")

@@ -111,7 +111,7 @@ def tidy_call_records(
     observation: Observation | None = None,
 ) -> Tidy:
     """Raw call records to cleansed ``uid, time, location`` rows with home anchors,
-    original ids kept, sorted by user and time."""
+    caller ids kept as they are, sorted by user and time."""
     parsed = rd.parse_call_records(records, observation=observation)
     cleaned = cleanse(parsed.rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location")
     return Tidy(sort_movement(cleaned), None, parsed.rejected)

@@ -129,7 +129,7 @@ FLOW_REPORT_SQL = _flows_sql(21600, "HAVING count(DISTINCT uid) >= 5")
 
 
 def flow_report_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-hour flows with at least five trips, the threshold of the original job."""
+    """Six-hour flows with at least five trips (thresholded on trips, not users)."""
     return fl.flow_report(_movement(spark, data_dir), 21600, 5, "trips")
 
 
@@ -183,7 +183,7 @@ WHERE uid IN (SELECT uid FROM a WHERE n_days >= 1 AND n_locations >= 2 AND obs_p
 
 
 def keep_quality_users_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality filter as the original code runs it (observations tested twice)."""
+    """The quality filter in its observation mode: the slot figure is the observation figure."""
     return qa.keep_quality_users(_movement(spark, data_dir), slot_rule="observations")
 
 
@@ -371,7 +371,7 @@ STAYS_SQL = _STAYS_SQL + "SELECT uid, start_time, end_time, location FROM st"
 
 
 def stays_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stays without each user's final stay, as the original code emits them."""
+    """Stays without each user's final stay (the compatibility mode of ``stays``)."""
     return tj.stays(_movement(spark, data_dir), 21600, keep_last=False)
 
 

@@ -356,3 +356,11 @@ def tidy_web_logs(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT)
 def city_workflow(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Raw lines inside the city box, tidied and pseudonymised as one plan."""
     return cl.city_workflow(_lines(spark, data_dir), salt).movement
+
+
+def city_flow_report(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """Six-hour flows made by at least five subscribers over the box-filtered,
+    tidied and pseudonymised web logs: raw text to flows in one plan."""
+    from geotrace.operators import flows as fl
+
+    return fl.flow_report(cl.city_workflow(_lines(spark, data_dir), salt).movement, 21600, 5, "users")
