@@ -80,6 +80,11 @@ def export_movement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.movement_lines(m)
 
 
+EXPORT_MOVEMENT_LINES_SQL = """
+SELECT uid || ',' || printf('%.3f', time) || ',' || location AS value FROM movement
+"""
+
+
 # ----------------------------------------------------------------------- flows
 
 _TRIPS_SQL = """
