@@ -167,7 +167,97 @@ def stays(movement: DataFrame, gap: float = 21600, keep_last: bool = True, chunk
     return out.select("uid", "start_time", "end_time", "location")
 
 
-def drop_repeats_anchored(movement: DataFrame, span: float = 60, chunk_seconds: float = sq.CHUNK_SECONDS) -> DataFrame:
+# Bursts with at most this many distinct times are folded in one task; larger
+# bursts take the distributed pointer-doubling path.  Both are exact.
+FOLD_LIMIT = 10000
+
+
+def _fold_starts(rows: DataFrame, span: float) -> DataFrame:
+    """Window starts of each burst by a sequential fold over its sorted distinct times."""
+    s = F.lit(float(span))
+    return (
+        rows.groupBy("uid", "segment")
+        .agg(F.array_sort(F.collect_set("time")).alias("_times"))
+        .select(
+            "uid",
+            F.aggregate(
+                F.slice("_times", 2, F.greatest(F.size("_times") - 1, F.lit(0))),
+                F.array(F.get(F.col("_times"), 0)),
+                lambda acc, t: F.when(t >= F.element_at(acc, -1) + s, F.concat(acc, F.array(t))).otherwise(acc),
+            ).alias("_starts"),
+        )
+        .select("uid", F.explode("_starts").alias("time"))
+    )
+
+
+def _next_start_pointers(rows: DataFrame, span: float, chunk_seconds: float) -> DataFrame:
+    """``uid, time, to``: for each distinct time, the first time of the same burst
+    at least ``span`` seconds later (the next window start if this one is one).
+
+    Each time sends a probe to ``time + span``; probes and rows meet in
+    (user, chunk) partitions, with each chunk also holding a copy of the next
+    chunk's first ``2 * span`` seconds, which is where every answer lies.  A
+    running ``last`` over descending time finds each probe's answer in one
+    ordered pass.
+    """
+    base = rows.select("uid", "time", "segment").distinct()
+    chunk = tc.index_of(F.col("time"), chunk_seconds)
+    real = base.select("uid", "time", "segment", chunk.alias("_c"), F.lit(False).alias("_probe"), F.lit(None).cast("double").alias("_src"))
+    ahead = real.filter(F.col("time") - F.col("_c") * F.lit(float(chunk_seconds)) < F.lit(2.0 * span)).withColumn(
+        "_c", F.col("_c") - 1
+    )
+    target = F.col("time") + F.lit(float(span))
+    probes = base.select(
+        "uid",
+        target.alias("time"),
+        "segment",
+        tc.index_of(target, chunk_seconds).alias("_c"),
+        F.lit(True).alias("_probe"),
+        F.col("time").alias("_src"),
+    )
+    w = (
+        Window.partitionBy("uid", "_c")
+        .orderBy(F.col("time").desc(), F.col("_probe").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    found = F.last(F.when(~F.col("_probe"), F.struct(F.col("time").alias("t"), F.col("segment").alias("g"))), ignorenulls=True).over(w)
+    return (
+        real.unionByName(ahead)
+        .unionByName(probes)
+        .withColumn("_found", found)
+        .filter(F.col("_probe") & (F.col("_found.g") == F.col("segment")))
+        .select("uid", F.col("_src").alias("time"), F.col("_found.t").alias("to"))
+    )
+
+
+def _jump_starts(rows: DataFrame, heads: DataFrame, span: float, chunk_seconds: float) -> DataFrame:
+    """Window starts of bursts by pointer doubling: every start is reachable from
+    its burst's first row by following next-start pointers.  Jump tables for
+    1, 2, 4, ... steps are built by self-joins on (user, time); the reachable set
+    then grows by each jump length in turn.  Work is spread by (user, time), so
+    one long burst never lands in one task."""
+    from geotrace.session import materialize
+
+    jumps = [materialize(_next_start_pointers(rows, span, chunk_seconds), "next-starts")]
+    while not jumps[-1].isEmpty():
+        j = jumps[-1]
+        nxt = j.alias("a").join(j.alias("b"), (F.col("a.uid") == F.col("b.uid")) & (F.col("a.to") == F.col("b.time"))).select(
+            F.col("a.uid").alias("uid"), F.col("a.time").alias("time"), F.col("b.to").alias("to")
+        )
+        jumps.append(materialize(nxt, "next-starts"))
+    reached = heads.select("uid", "time")
+    for j in jumps[:-1]:
+        step = reached.join(j, ["uid", "time"], "inner").select("uid", F.col("to").alias("time"))
+        reached = materialize(reached.unionByName(step).distinct(), "window-starts")
+    return reached
+
+
+def drop_repeats_anchored(
+    movement: DataFrame,
+    span: float = 60,
+    chunk_seconds: float = sq.CHUNK_SECONDS,
+    fold_limit: int = FOLD_LIMIT,
+) -> DataFrame:
     """Removes repeats inside ``span``-second windows that each start at a data row.
 
     The user's first row opens a window; the first row at least ``span``
@@ -176,9 +266,12 @@ def drop_repeats_anchored(movement: DataFrame, span: float = 60, chunk_seconds:
     row's.  Example: one location at 0, 40, 80, 120, 140 keeps 0, 80 and 140.
 
     A silence of ``span`` or more always opens a window, so rows are first cut
-    into bursts at such gaps with a chunked scan; only the window starts inside
-    one burst need a sequential fold, which runs over that burst's sorted
-    distinct times.
+    into bursts at such gaps with a chunked scan.  Window starts inside a burst
+    of at most ``fold_limit`` distinct times come from a fold over its sorted
+    times; longer bursts use distributed pointer doubling, so no burst's rows
+    need to fit in one task.  The scanned rows are written once as a table under
+    the shared checkpoint folder, since the burst sizes decide the plan that
+    reads them again.
     """
     base_cols = ["uid", "time", "location", *(["seq"] if "seq" in movement.columns else [])]
     rows = movement.select(*base_cols)
@@ -186,27 +279,25 @@ def drop_repeats_anchored(movement: DataFrame, span: float = 60, chunk_seconds:
     def opens(pt, pl, t, loc):
         return t - pt >= F.lit(float(span))
 
-    rows = sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds)
-    s = F.lit(float(span))
-    starts = (
-        rows.groupBy("uid", "segment")
-        .agg(F.array_sort(F.collect_set("time")).alias("_times"))
-        .select(
-            "uid",
-            "segment",
-            F.aggregate(
-                F.slice("_times", 2, F.greatest(F.size("_times") - 1, F.lit(0))),
-                F.array(F.get(F.col("_times"), 0)),
-                lambda acc, t: F.when(t >= F.element_at(acc, -1) + s, F.concat(acc, F.array(t))).otherwise(acc),
-            ).alias("_starts"),
-        )
-        .select("uid", "segment", F.explode("_starts").alias("time"))
-        .withColumn("_opens", F.lit(True))
+    from geotrace.session import materialize
+
+    rows = materialize(
+        sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds), "bursts"
     )
+    sizes = rows.groupBy("uid", "segment").agg(F.count_distinct("time").alias("_size"))
+    large_keys = sizes.filter(F.col("_size") > fold_limit).select("uid", "segment")
+    if large_keys.isEmpty():
+        starts = _fold_starts(rows, span)
+    else:
+        small = rows.join(large_keys, ["uid", "segment"], "left_anti")
+        large = rows.join(large_keys, ["uid", "segment"], "left_semi")
+        heads = large.filter(F.col("prev_time").isNull() | (F.col("time") - F.col("prev_time") >= F.lit(float(span))))
+        starts = _fold_starts(small, span).unionByName(_jump_starts(large, heads, span, chunk_seconds))
+    starts = starts.select("uid", "time").distinct().withColumn("_opens", F.lit(True))
     first_of_time = F.col("prev_time").isNull() | (F.col("prev_time") != F.col("time"))
     keep = (
         (F.coalesce(F.col("_opens"), F.lit(False)) & first_of_time)
         | F.col("prev_location").isNull()
         | (F.col("prev_location") != F.col("location"))
     )
-    return rows.join(starts, ["uid", "segment", "time"], "left").filter(keep).select(*base_cols)
+    return rows.join(starts, ["uid", "time"], "left").filter(keep).select(*base_cols)

@@ -244,3 +244,21 @@ def test_full_weeks_and_dense_days(spark):
     dense = qa.keep_dense_days(m)
     assert triples(dense, "uid") == [("d",)] * 6
     assert qa.keep_dense_days(m, slot=10800).count() == 0
+
+
+def test_anchored_windows_agree_between_fold_and_pointer_doubling(spark, sf01):
+    from geotrace.plans.tables import load
+
+    m = load(spark, sf01, "movement")
+    folded = triples(tj.drop_repeats_anchored(m), "uid", "time", "location")
+    jumped = triples(tj.drop_repeats_anchored(m, fold_limit=0), "uid", "time", "location")
+    assert folded == jumped
+
+
+def test_pointer_doubling_on_a_long_dense_burst(spark):
+    # 20 rows a minute for two hours: one burst spanning several chunks.
+    rows = [("u", T + 3 * i, "AB"[(i // 7) % 2]) for i in range(2400)] + [("u", T + 3 * 7, "A")]
+    m = movement(spark, rows)
+    folded = triples(tj.drop_repeats_anchored(m), "time", "location")
+    jumped = triples(tj.drop_repeats_anchored(m, fold_limit=5, chunk_seconds=600), "time", "location")
+    assert folded == jumped and len(folded) > 120
