@@ -70,9 +70,26 @@ def segments(
     )
     first = F.col("_pos") == 1
     return (
-        rows.join(summary.select(*keys, "_chunk", "_prev", "_hb", "_off"), [*keys, "_chunk"], "inner")
+        null_safe_join(rows, summary.select(*keys, "_chunk", "_prev", "_hb", "_off"), [*keys, "_chunk"])
         .withColumn("prev_time", F.when(first, F.col("_prev.t")).otherwise(F.col("_pt")))
         .withColumn("prev_location", F.when(first, F.col("_prev.l")).otherwise(F.col("_pl")))
         .withColumn("segment", (F.col("_off") + F.col("_hb") + F.col("_icum")).cast("bigint"))
         .drop("_chunk", "_pos", "_pt", "_pl", "_ib", "_icum", "_prev", "_hb", "_off")
     )
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` with null-safe equality, keeping one copy of the keys.
+
+    A plain equi-join makes the optimizer add ``IS NOT NULL`` filters on the
+    keys to each side; when ``left`` also feeds another branch of the same
+    plan, that filter makes the two branches' shuffles differ and Spark runs
+    both.  Null-safe equality adds no such filter, so the shuffle is reused.
+    """
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias("_r_" + c) if c in keys else F.col(c) for c in right.columns])
+    on = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col("_r_" + k))
+        on = cond if on is None else on & cond
+    return left.join(renamed, on, how).drop(*["_r_" + k for k in keys])

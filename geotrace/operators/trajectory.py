@@ -32,31 +32,42 @@ def location_share(movement: DataFrame) -> DataFrame:
     )
 
 
-def _switches(movement: DataFrame, slot: float, merge_ties: bool) -> DataFrame:
-    """Every row with its slot, the previous row's location in the slot, and the
-    (minor, major) filing of the switch if the location changed."""
-    counts = location_counts(movement).withColumnRenamed("n", "_n")
-    rows = movement.withColumn("_slot", tc.index_of("time", slot)).join(counts, ["uid", "location"], "inner")
+def _with_previous_in_slot(movement: DataFrame, slot: float) -> DataFrame:
+    """Every row with its slot (``_slot``) and the previous row's location in
+    the slot (``_p``); partitioned by (user, slot)."""
+    rows = movement.withColumn("_slot", tc.index_of("time", slot))
     w = Window.partitionBy("uid", "_slot").orderBy(*order_columns(rows))
-    rows = rows.withColumn("_p", F.lag("location").over(w)).withColumn("_pn", F.lag("_n").over(w))
-    is_switch = F.col("_p").isNotNull() & (F.col("_p") != F.col("location"))
+    return rows.withColumn("_p", F.lag("location").over(w))
+
+
+def _switches(rows: DataFrame, counts: DataFrame, merge_ties: bool) -> DataFrame:
+    """``uid, _slot, _minor, _major, _major_n``: one row per location change.
+
+    Only the changes (usually a small share of all rows) meet the per-location
+    counts, so the full rows are shuffled once, by (user, slot).
+    """
+    sw = rows.filter(F.col("_p").isNotNull() & (F.col("_p") != F.col("location"))).select(
+        "uid", "_slot", "_p", "location"
+    )
+    sw = sq.null_safe_join(sw, counts.select("uid", F.col("location").alias("_p"), F.col("n").alias("_pn")), ["uid", "_p"])
+    sw = sq.null_safe_join(sw, counts.select("uid", "location", F.col("n").alias("_n")), ["uid", "location"])
     if merge_ties:
         tie = F.col("_pn") == F.col("_n")
         p_minor = F.when(tie, F.col("_p") > F.col("location")).otherwise(F.col("_pn") < F.col("_n"))
     else:
         p_minor = F.col("_pn") <= F.col("_n")
-    return (
-        rows.withColumn("_switch", is_switch)
-        .withColumn("_minor", F.when(is_switch, F.when(p_minor, F.col("_p")).otherwise(F.col("location"))))
-        .withColumn("_major", F.when(is_switch, F.when(p_minor, F.col("location")).otherwise(F.col("_p"))))
-        .withColumn("_major_n", F.when(is_switch, F.when(p_minor, F.col("_n")).otherwise(F.col("_pn"))))
+    return sw.select(
+        "uid",
+        "_slot",
+        F.when(p_minor, F.col("_p")).otherwise(F.col("location")).alias("_minor"),
+        F.when(p_minor, F.col("location")).otherwise(F.col("_p")).alias("_major"),
+        F.when(p_minor, F.col("_n")).otherwise(F.col("_pn")).alias("_major_n"),
     )
 
 
-def _pairs(switch_rows: DataFrame, min_switches: int) -> DataFrame:
+def _pairs(switches: DataFrame, min_switches: int) -> DataFrame:
     return (
-        switch_rows.filter("_switch")
-        .groupBy("uid", "_slot", "_minor", "_major", "_major_n")
+        switches.groupBy("uid", "_slot", "_minor", "_major", "_major_n")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= min_switches)
     )
@@ -74,7 +85,8 @@ def oscillating_pairs(
     ``merge_ties=True``
     files both directions with the smaller location text as the major.
     """
-    return _pairs(_switches(movement, slot, merge_ties), min_switches).select(
+    rows = _with_previous_in_slot(movement, slot)
+    return _pairs(_switches(rows, location_counts(movement), merge_ties), min_switches).select(
         "uid",
         F.col("_slot").alias("slot"),
         F.col("_minor").alias("minor"),
@@ -86,9 +98,9 @@ def oscillating_pairs(
 def _relabelled(
     movement: DataFrame, slot: float, min_switches: int, merge_ties: bool
 ) -> DataFrame:
-    rows = _switches(movement, slot, merge_ties)
+    rows = _with_previous_in_slot(movement, slot)
     rules = (
-        _pairs(rows, min_switches)
+        _pairs(_switches(rows, location_counts(movement), merge_ties), min_switches)
         .groupBy("uid", "_slot", "_minor")
         .agg(F.min_by("_major", F.struct(-F.col("n"), -F.col("_major_n"), F.col("_major"))).alias("_to"))
         .groupBy("uid", "_slot")

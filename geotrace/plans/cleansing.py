@@ -93,7 +93,9 @@ def tidy_web_log_lines(
     (codes as text) sorted by user and time, plus the code-to-cell dictionary
     whose location text is ``bs,lon,lat``."""
     parsed = rd.web_log_lines_to_movement(lines, observation)
-    cleaned = cleanse(parsed.rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location")
+    # Cleansing reads its input several times; parse the raw text only once.
+    rows = materialize(parsed.rows, "parsed-web-logs")
+    cleaned = cleanse(rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location")
     users = ps.pseudonymize_users(cleaned, salt)
     coded = ps.pseudonymize_locations(users, salt)
     movement = sort_movement(
@@ -113,7 +115,9 @@ def tidy_call_records(
     """Raw call records to cleansed ``uid, time, location`` rows with home anchors,
     caller ids kept as they are, sorted by user and time."""
     parsed = rd.parse_call_records(records, observation=observation)
-    cleaned = cleanse(parsed.rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location")
+    # Cleansing reads its input several times; parse the raw text only once.
+    rows = materialize(parsed.rows, "parsed-call-records")
+    cleaned = cleanse(rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location")
     return Tidy(sort_movement(cleaned), None, parsed.rejected)
 
 
