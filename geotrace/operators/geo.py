@@ -24,6 +24,13 @@ def with_unit_vectors(points: DataFrame) -> DataFrame:
     return points.withColumn("x", x).withColumn("y", y).withColumn("z", z)
 
 
+def with_distance(
+    df: DataFrame, from_cols: tuple[str, str] = ("lat", "lon"), to_cols: tuple[str, str] = ("mid_lat", "mid_lon"), name: str = "distance_m"
+) -> DataFrame:
+    """Adds ``name``: great-circle metres between two (lat, lon) column pairs."""
+    return df.withColumn(name, g.haversine_m(from_cols[0], from_cols[1], to_cols[0], to_cols[1]))
+
+
 def positions(points: DataFrame) -> DataFrame:
     """``uid, lat, lon, weight, n``: one row per distinct position of a user."""
     w = F.col("weight") if "weight" in points.columns else F.lit(1.0)

@@ -43,12 +43,19 @@ def valid_points(logs: DataFrame) -> DataFrame:
     return logs_to_points(logs).filter(g.valid_lon("lon") & g.valid_lat("lat"))
 
 
-def logs_to_movement(logs: DataFrame, location: str = "bs") -> DataFrame:
-    """``uid, time, location`` from typed logs whose ids were already repaired;
-    the location is the base station id as text."""
-    return logs.select(
-        F.col("imsi").alias("uid"), F.col("ttime").alias("time"), F.col(location).cast("string").alias("location")
-    )
+def logs_to_movement(logs: DataFrame, with_coords: bool = False) -> DataFrame:
+    """``uid, time, location`` from typed logs whose ids were already repaired.
+
+    The location is the base station id as text, or with ``with_coords`` the
+    text ``bs,lon,lat`` so that a station reported at two positions counts as
+    two places.  (Raw lines keep their field text exactly; see
+    :func:`geotrace.sources.readers.web_log_lines_to_movement`.)
+    """
+    if with_coords:
+        location = F.concat_ws(",", *[F.col(c).cast("string") for c in ("bs", "lon", "lat")])
+    else:
+        location = F.col("bs").cast("string")
+    return logs.select(F.col("imsi").alias("uid"), F.col("ttime").alias("time"), location.alias("location"))
 
 
 def cell_position_conflicts(logs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from geotrace.operators import flows as fl
 from geotrace.operators import home as hm
 from geotrace.operators import pseudonyms as ps
 from geotrace.operators import quality as qa
+from geotrace.operators import timeops
 from geotrace.operators import trajectory as tj
 from geotrace.plans import cleansing as cl
 from geotrace.plans.tables import MOVEMENT, load
@@ -34,18 +35,7 @@ def _movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its half-hour slot, UTC day, hour, local hour of day and
     local day at UTC+8, and hourly flow bucket."""
-    m = _movement(spark, data_dir)
-    return m.select(
-        "uid",
-        "time",
-        "location",
-        tc.slot_of("time").alias("slot"),
-        tc.day_of("time").alias("day"),
-        tc.hour_of("time").alias("hour"),
-        tc.local_hour_of_day("time", TZ_OFFSET).alias("hod"),
-        tc.local_day_of("time", TZ_OFFSET).alias("local_day"),
-        tc.index_of("time", 3600).alias("bucket"),
-    )
+    return timeops.with_time_buckets(_movement(spark, data_dir), TZ_OFFSET, 3600)
 
 
 TIME_BUCKETS_SQL = """
@@ -62,8 +52,7 @@ FROM movement
 
 def local_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its wall-clock time at UTC+8 as ``yyyy-MM-dd HH:mm:ss``."""
-    m = _movement(spark, data_dir)
-    return m.withColumn("local_time", tc.wall_time_text("time", TZ_OFFSET))
+    return timeops.with_local_time(_movement(spark, data_dir), TZ_OFFSET)
 
 
 LOCAL_TIME_LABELS_SQL = """

@@ -262,3 +262,27 @@ def test_pointer_doubling_on_a_long_dense_burst(spark):
     folded = triples(tj.drop_repeats_anchored(m), "time", "location")
     jumped = triples(tj.drop_repeats_anchored(m, fold_limit=5, chunk_seconds=600), "time", "location")
     assert folded == jumped and len(folded) > 120
+
+
+def test_time_columns_on_whole_frames(spark):
+    from geotrace.operators import timeops
+
+    m = movement(spark, [("u", T + 3 * 3600 + 0.5, "A")])
+    row = m.transform(lambda d: timeops.with_time_buckets(d, tz_offset=8)).collect()[0]
+    assert (row.slot, row.day, row.hour, row.hod, row.local_day, row.bucket) == (
+        int(T // 1800) + 6, int(T // 86400), int(T // 3600) + 3, 11, int(T // 86400), int(T // 3600) + 3
+    )
+    labelled = timeops.with_local_time(m, 8).collect()[0]
+    assert labelled.local_time == "2024-01-01 11:00:00"
+    text = spark.createDataFrame([("2024-01-01 08:00:00",)], "s string")
+    assert timeops.with_epoch_time(text, "s", 8).collect()[0].time == T
+    logs = spark.createDataFrame([(T - 0.0004,)], "ttime double")
+    assert timeops.with_day_label(logs, 0.0, "yyyyMMdd").collect()[0].day == "SET20240101"
+
+
+def test_distance_and_typed_movement(spark):
+    p = spark.createDataFrame([(0.0, -1.0, 0.0, 1.0)], "lat double, lon double, mid_lat double, mid_lon double")
+    assert geo.with_distance(p).collect()[0].distance_m == pytest.approx(222638.98, abs=0.01)
+    logs = _logs(spark, [("u", T, 22101000001, 120.25, 30.5)])
+    assert lg.logs_to_movement(logs).collect()[0].location == "22101000001"
+    assert lg.logs_to_movement(logs, with_coords=True).collect()[0].location == "22101000001,120.25,30.5"
