@@ -31,9 +31,32 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+# Folders this process created under the shared work folder, so that it can
+# remove them (and only them) when their readers are done.
+_CREATED: list[str] = []
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared work folder."""
-    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _CREATED.append(path)
+    return path
+
+
+def remove_work_tables(spark: SparkSession) -> int:
+    """Deletes the work folders this process created (intermediate tables and
+    stream outputs) and returns how many it removed.  Call it only once no
+    DataFrame that reads them is still needed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _CREATED:
+        path = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def file_source_path(path: str) -> str:

@@ -48,3 +48,16 @@ def test_profile_lines_five_tuples(spark, sf001):
     report = jobs.profile_lines(load(spark, sf001, "log_lines"), _out("profile"))
     text = [r.value for r in spark.read.text(report.output).collect()]
     assert [t.split(",")[0] for t in text] == ["(Records:", "(LON:", "(LAT:", "(TotalUsers:", "(TotalBS:"]
+
+
+def test_work_tables_are_removed_on_request(spark):
+    from geotrace import session
+
+    df = spark.createDataFrame([(1,)], "x int")
+    kept = session.materialize(df, "probe")
+    assert kept.count() == 1
+    path = session._CREATED[-1]
+    local = path[len("file:"):] if path.startswith("file:") else path
+    assert os.path.isdir(local)
+    assert session.remove_work_tables(spark) >= 1
+    assert not os.path.exists(local)
