@@ -13,6 +13,17 @@ INPUT is a text file, folder or glob, or a Parquet table when it ends in
   tidy-calls        INPUT OUTPUT            cleansed call-record movement
   flow-report       INPUT OUTPUT            thresholded six-hour flows
   gyration          INPUT OUTPUT            radius of gyration per subscriber
+  lines-to-movement INPUT OUTPUT            movement rows (Parquet) from raw lines
+  parse-calls       INPUT OUTPUT            call records as movement (+ --quarantine)
+  export-movement   INPUT OUTPUT            sorted uid,time,location lines
+  code-locations    INPUT OUTPUT            coded movement + code,location dictionary
+
+Streams (INPUT is a folder that receives Parquet files; --once processes what
+is there and stops, otherwise the stream runs until stopped):
+
+  stream-split-by-day INPUT OUTPUT          lines appended under OUTPUT/days/day=SET<MMdd>/
+  stream-parse-logs   INPUT OUTPUT          typed rows appended to OUTPUT/rows
+  stream-flows        INPUT OUTPUT          hourly flow counts kept in OUTPUT/edges
 """
 
 from __future__ import annotations
@@ -24,6 +35,14 @@ from pyspark.sql import SparkSession
 
 from geotrace.plans import jobs
 from geotrace.sources import readers as rd
+from geotrace.streaming import flows as sflows
+from geotrace.streaming import logs as slogs
+
+
+def _await(queries):
+    for q in queries:
+        q.awaitTermination()
+    return [q.id for q in queries]
 
 
 def _load_lines(spark, path):
@@ -48,6 +67,7 @@ def main(argv=None) -> int:
     p.add_argument("--min-count", type=int, default=5)
     p.add_argument("--by", default="users", choices=["users", "trips"])
     p.add_argument("--quarantine")
+    p.add_argument("--once", action="store_true")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"geotrace {a.job}").getOrCreate()
     runners = {
@@ -61,6 +81,13 @@ def main(argv=None) -> int:
         "tidy-calls": lambda: jobs.tidy_call_records(_load_calls(spark, a.input), a.output),
         "flow-report": lambda: jobs.flow_report(_load_movement(spark, a.input), a.output, a.interval, a.min_count, a.by),
         "gyration": lambda: jobs.gyration_report(_load_lines(spark, a.input), a.output),
+        "lines-to-movement": lambda: jobs.lines_to_movement(_load_lines(spark, a.input), a.output),
+        "parse-calls": lambda: jobs.parse_call_record_rows(_load_calls(spark, a.input), a.output, a.quarantine),
+        "export-movement": lambda: jobs.export_movement(_load_movement(spark, a.input), a.output),
+        "code-locations": lambda: jobs.pseudonymize_locations(_load_movement(spark, a.input), a.output, a.salt),
+        "stream-split-by-day": lambda: _await(slogs.start_split_by_day(spark, a.input, a.output, available_now=a.once)),
+        "stream-parse-logs": lambda: _await(slogs.start_parse_lines(spark, a.input, a.output, available_now=a.once)),
+        "stream-flows": lambda: _await([sflows.start_flow_counts(spark, a.input, a.output, available_now=a.once)]),
     }
     if a.job not in runners:
         p.error(f"unknown job {a.job!r}")

@@ -160,3 +160,11 @@ def gyration_report(lines: DataFrame, out: str) -> JobReport:
     pts = rd.web_log_lines_to_points(lines, obs).rows
     sinks.write_gyration(geo.radius_of_gyration(pts), out)
     return _report(out, obs, "malformed lines")
+
+
+def lines_to_movement(lines: DataFrame, out: str) -> JobReport:
+    """Writes movement rows from raw lines (repaired ids, ``bs,lon,lat`` text
+    locations) as Parquet; counts malformed lines."""
+    obs = Observation("lines_to_movement")
+    rd.web_log_lines_to_movement(lines, obs).rows.write.mode("overwrite").parquet(out)
+    return _report(out, obs, "malformed lines")

@@ -61,3 +61,14 @@ def test_work_tables_are_removed_on_request(spark):
     assert os.path.isdir(local)
     assert session.remove_work_tables(spark) >= 1
     assert not os.path.exists(local)
+
+
+def test_command_line_runner(spark, sf001, capsys):
+    from geotrace.__main__ import main
+
+    src = os.path.join(sf001, "log_lines.parquet")
+    assert main(["count-logs", src]) == 0
+    assert "Total logs:" in capsys.readouterr().out
+    out = _out("movement")
+    assert main(["lines-to-movement", src, out]) == 0
+    assert spark.read.parquet(out).count() > 0
