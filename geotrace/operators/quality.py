@@ -25,11 +25,15 @@ def daily_activity(movement: DataFrame, slot: float = tc.SLOT_SECONDS) -> DataFr
 
 
 def _activity_cells(movement: DataFrame, slot: float) -> DataFrame:
-    """Rows per (user, day, slot, location): the one pre-aggregate of the raw
-    rows from which every per-user figure is derived, so the raw table is read
-    once and combined map-side before anything is shuffled."""
+    """Rows per (user, day, hour, slot, location): the one pre-aggregate of the
+    raw rows from which every per-user figure is derived, so the raw table is
+    read once and combined map-side before anything is shuffled."""
     return movement.groupBy(
-        "uid", tc.day_of("time").alias("day"), tc.index_of("time", slot).alias("slot"), "location"
+        "uid",
+        tc.day_of("time").alias("day"),
+        tc.hour_of("time").alias("hour"),
+        tc.index_of("time", slot).alias("slot"),
+        "location",
     ).agg(F.count(F.lit(1)).alias("_n"))
 
 
@@ -44,7 +48,14 @@ def _user_activity_from(cells: DataFrame) -> DataFrame:
             F.sum("n_slots").alias("_slots"),
         )
     )
-    locations = cells.select("uid", "location").distinct().groupBy("uid").agg(F.count(F.lit(1)).alias("n_locations"))
+    # Every branch reads the cells with their counts (here: locations with at
+    # least one row, which all are), so the branches share one shuffle of them.
+    locations = (
+        cells.groupBy("uid", "location")
+        .agg(F.sum("_n").alias("_rows_here"))
+        .groupBy("uid")
+        .agg(F.count_if(F.col("_rows_here") > 0).alias("n_locations"))
+    )
     return per_user.join(locations, "uid", "inner").select(
         "uid",
         "n_days",
@@ -81,7 +92,10 @@ def quality_users(
     """
     if slot_rule not in ("slots", "observations"):
         raise ValueError(f"slot_rule must be 'slots' or 'observations', not {slot_rule!r}")
-    stats = user_activity(movement, slot)
+    return _passing(_user_activity_from(_activity_cells(movement, slot)), min_days, min_locations, min_daily_obs, min_daily_slots, slot_rule)
+
+
+def _passing(stats: DataFrame, min_days, min_locations, min_daily_obs, min_daily_slots, slot_rule) -> DataFrame:
     cond = (F.col("n_days") >= F.lit(min_days)) & (F.col("n_locations") >= min_locations)
     if slot_rule == "slots":
         cond = cond & (F.col("obs_per_day") >= min_daily_obs) & (F.col("slots_per_day") >= min_daily_slots)
@@ -160,15 +174,17 @@ def sample_users(
     This is a rule-based selection of well-observed residents, not a random
     sample.
     """
-    passing = quality_users(
-        movement,
-        min_days=period_days * min_share,
-        min_locations=min_locations,
-        min_daily_obs=min_daily_obs,
-        min_daily_slots=min_daily_slots,
+    cells = _activity_cells(movement, tc.SLOT_SECONDS)
+    passing = _passing(
+        _user_activity_from(cells), period_days * min_share, min_locations, min_daily_obs, min_daily_slots, "slots"
     )
-    night = hm.night_rows(movement, tz_offset).select("uid").distinct()
-    return movement.join(passing, "uid", "left_semi").join(night, "uid", "left_semi")
+    hod = F.pmod(F.col("hour") + F.lit(int(tz_offset)), F.lit(24))
+    # Phrased through the row count so the filter stays above the shared
+    # pre-aggregate instead of being pushed into a second scan.
+    night_rows = F.when(hod.isin(hm.NIGHT_HOURS), F.col("_n")).otherwise(F.lit(0))
+    night = cells.filter(night_rows > 0).select("uid").distinct()
+    sampled = passing.join(night, "uid", "left_semi")
+    return movement.join(sampled, "uid", "left_semi")
 
 
 def sampled_profile(sample: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def segments(
     """Adds ``prev_time`` and ``prev_location`` (the previous row of the same key
     in ``order``, null on the key's first row) and ``segment``: 1 plus the
     number of earlier rows of the key that open a segment by ``opens``; the
-    key's first row always opens one.
+    key's first row always opens one.  ``last_segment`` is the key's number of
+    segments (so ``segment == last_segment`` marks its final segment).
     """
     keys = list(keys)
     t, loc = F.col(time), F.col(location)
@@ -64,17 +65,22 @@ def segments(
     head_opens = F.when(F.col("_prev").isNull(), F.lit(1)).otherwise(
         opens(F.col("_prev.t"), F.col("_prev.l"), F.col("_head.t"), F.col("_head.l")).cast("int")
     )
-    summary = summary.withColumn("_hb", head_opens).withColumn(
-        "_off",
-        F.coalesce(F.sum(F.col("_nib") + F.col("_hb")).over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    summary = (
+        summary.withColumn("_hb", head_opens)
+        .withColumn(
+            "_off",
+            F.coalesce(F.sum(F.col("_nib") + F.col("_hb")).over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .withColumn("_last", F.sum(F.col("_nib") + F.col("_hb")).over(Window.partitionBy(*keys)))
     )
     first = F.col("_pos") == 1
     return (
-        null_safe_join(rows, summary.select(*keys, "_chunk", "_prev", "_hb", "_off"), [*keys, "_chunk"])
+        null_safe_join(rows, summary.select(*keys, "_chunk", "_prev", "_hb", "_off", "_last"), [*keys, "_chunk"])
         .withColumn("prev_time", F.when(first, F.col("_prev.t")).otherwise(F.col("_pt")))
         .withColumn("prev_location", F.when(first, F.col("_prev.l")).otherwise(F.col("_pl")))
         .withColumn("segment", (F.col("_off") + F.col("_hb") + F.col("_icum")).cast("bigint"))
-        .drop("_chunk", "_pos", "_pt", "_pl", "_ib", "_icum", "_prev", "_hb", "_off")
+        .withColumn("last_segment", F.col("_last").cast("bigint"))
+        .drop("_chunk", "_pos", "_pt", "_pl", "_ib", "_icum", "_prev", "_hb", "_off", "_last")
     )
 
 

@@ -170,12 +170,11 @@ def stays(movement: DataFrame, gap: float = 21600, keep_last: bool = True, chunk
         return (pl != loc) | (t - pt >= F.lit(float(gap)))
 
     rows = sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds)
+    if not keep_last:
+        rows = rows.filter(F.col("segment") < F.col("last_segment"))
     out = rows.groupBy("uid", "segment").agg(
         F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.first("location").alias("location")
     )
-    if not keep_last:
-        last = out.groupBy("uid").agg(F.max("segment").alias("_last"))
-        out = out.join(last, "uid", "inner").filter(F.col("segment") < F.col("_last"))
     return out.select("uid", "start_time", "end_time", "location")
 
 

@@ -48,9 +48,9 @@ def cleanse(
     Quality is judged on the raw rows; smoothing and repeat removal follow; the
     home is inferred from the cleaned rows.  With ``add_home`` users without a
     home are dropped and their anchor rows are added (``anchor`` true).
-    With ``checkpoint`` the cleaned rows are written as a table under the
-    shared checkpoint folder before the home step, which reads them three
-    times.
+    With ``checkpoint`` the rows of quality users and the cleaned rows are
+    written as tables under the shared checkpoint folder, because smoothing
+    and the home step each read their input several times.
     """
     kept = qa.keep_quality_users(
         movement,
@@ -61,6 +61,10 @@ def cleanse(
         slot_rule=slot_rule,
         slot=slot,
     )
+    if checkpoint:
+        # Smoothing reads the kept rows three ways (rows, and per-location
+        # counts for both ends of each switch).
+        kept = materialize(kept, "quality-users")
     cleaned = tj.smooth_and_drop_repeats(kept, slot=slot, min_switches=min_switches, merge_ties=merge_ties).select(
         "uid", "time", "location"
     )
@@ -95,15 +99,20 @@ def tidy_web_log_lines(
     parsed = rd.web_log_lines_to_movement(lines, observation)
     # Cleansing reads its input several times; parse the raw text only once.
     rows = materialize(parsed.rows, "parsed-web-logs")
-    cleaned = cleanse(rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location")
-    users = ps.pseudonymize_users(cleaned, salt)
-    coded = ps.pseudonymize_locations(users, salt)
+    cleaned = materialize(
+        cleanse(rows, min_days=min_days, tz_offset=tz_offset).select("uid", "time", "location"), "cleansed-web-logs"
+    )
+    users = ps.dense_codes(cleaned, "uid", salt, code="uid_code")
+    places = ps.dense_codes(cleaned, "location", salt, code="location_code")
     movement = sort_movement(
-        coded.movement.select(
+        cleaned.join(users, "uid", "inner")
+        .join(places, "location", "inner")
+        .select(
             F.col("uid_code").cast("string").alias("uid"), "time", F.col("location_code").cast("string").alias("location")
         )
     )
-    return Tidy(movement, coded.dictionary, parsed.rejected)
+    dictionary = places.select(F.col("location_code").alias("code"), "location")
+    return Tidy(movement, dictionary, parsed.rejected)
 
 
 def tidy_call_records(
