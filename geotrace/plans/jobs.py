@@ -12,7 +12,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from geotrace.operators import flows as fl
 from geotrace.operators import geo

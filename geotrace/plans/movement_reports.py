@@ -9,9 +9,7 @@ compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from geotrace.functions import timecols as tc
 from geotrace.operators import flows as fl
 from geotrace.operators import home as hm
 from geotrace.operators import pseudonyms as ps

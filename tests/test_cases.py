@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from geotrace.operators import flows as fl
 from geotrace.operators import geo

@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from geotrace.operators import profile as pf
 from geotrace.plans import cleansing as cl

@@ -4,8 +4,6 @@ import os
 import tempfile
 
 from geotrace.operators import flows as fl
-from geotrace.plans import cleansing as cl
-from geotrace.sources import readers as rd
 from geotrace.streaming import flows as sflows
 from geotrace.streaming import logs as slogs
 from tests.frames import same_rows, spark_rows
