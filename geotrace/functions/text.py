@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_REGEX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+DECIMAL_REGEX = "^" + DECIMAL + "$"
 # A plain integer: optional sign and digits.
 INTEGER_REGEX = r"^[+-]?[0-9]+$"
 
@@ -14,15 +15,16 @@ def _col(c) -> Column:
 
 
 def is_decimal(text) -> Column:
-    """True when the text is a finite plain decimal number."""
-    t = _col(text)
-    return F.coalesce(t.rlike(DECIMAL_REGEX) & ~F.isnan(t.try_cast("double")) & (F.abs(t.try_cast("double")) < float("inf")), F.lit(False))
+    """True when the text is a plain decimal number."""
+    return F.coalesce(_col(text).rlike(DECIMAL_REGEX), F.lit(False))
 
 
 def decimal_or_null(text) -> Column:
-    """The number a decimal text spells, or null for anything else."""
+    """The number a decimal text spells, or null for anything else (including
+    numbers too large for a double)."""
     t = _col(text)
-    return F.when(is_decimal(t), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_REGEX) & (F.abs(value) < float("inf")), value)
 
 
 def integer_or_null(text, spark_type: str) -> Column:

@@ -23,6 +23,13 @@ from geotrace.functions import timecols as tc
 N_WEB_LOG_FIELDS = len(schemas.WEB_LOG_FIELDS)
 _TIME, _BS, _IMSI, _LON, _LAT = 0, 2, 3, 25, 26
 
+# A well-formed web-log line: at least 27 tab-separated fields, of which the
+# first (time) and the 26th and 27th (longitude, latitude) are decimal numbers.
+# One anchored pattern decides it without splitting the line.
+WELL_FORMED_LINE_REGEX = (
+    "(?s)^" + tx.DECIMAL + "\t(?:[^\t]*\t){24}" + tx.DECIMAL + "\t" + tx.DECIMAL + "(?:\t.*)?$"
+)
+
 
 class Parsed(NamedTuple):
     """Rows that read cleanly, and the input rows that did not."""
@@ -57,20 +64,17 @@ def count_rejected(df: DataFrame, ok: str, observation: Observation | None) -> D
 
 def with_web_log_fields(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Adds ``_f`` (the tab-separated fields) and ``_ok`` (the line is well-formed)."""
-    f = F.split(F.col("value"), "\t", -1)
-    out = lines.withColumn("_f", f)
-    ok = (
-        (F.size("_f") >= N_WEB_LOG_FIELDS)
-        & tx.is_decimal(_field(F.col("_f"), _TIME))
-        & tx.is_decimal(_field(F.col("_f"), _LON))
-        & tx.is_decimal(_field(F.col("_f"), _LAT))
-    )
-    return count_rejected(out.withColumn("_ok", F.coalesce(ok, F.lit(False))), "_ok", observation)
+    ok = F.coalesce(F.col("value").rlike(WELL_FORMED_LINE_REGEX), F.lit(False))
+    out = lines.withColumn("_ok", ok).withColumn("_f", F.split(F.col("value"), "\t", -1))
+    return count_rejected(out, "_ok", observation)
 
 
 def _typed_field(fields: Column, i: int, name: str, dtype: T.DataType) -> Column:
     raw = _field(fields, i)
-    if isinstance(dtype, T.DoubleType):
+    if i in (_TIME, _LON, _LAT):
+        # Already checked to be decimal text on every well-formed line.
+        value = raw.try_cast("double")
+    elif isinstance(dtype, T.DoubleType):
         value = tx.decimal_or_null(raw)
     elif isinstance(dtype, T.LongType):
         value = tx.integer_or_null(raw, "bigint")
