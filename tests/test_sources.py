@@ -126,3 +126,31 @@ def test_profile_text_lines(spark):
     logs = spark.createDataFrame([("u", 1, 120.0, 30.0)], "imsi string, bs bigint, lon double, lat double")
     text = [r.value for r in pf.profile_lines_text(pf.profile_web_logs(logs)).collect()]
     assert text == ["(Records:,1)", "(LON:,120.0,120.0)", "(LAT:,30.0,30.0)", "(TotalUsers:,1)", "(TotalBS:,1)"]
+
+
+def _write_text(lines):
+    folder = tempfile.mkdtemp(prefix="geotrace-text-")
+    path = os.path.join(folder, "part.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    return folder
+
+
+def test_text_readers_keep_blank_lines_and_ignore_quotes(spark):
+    from geotrace.plans import jobs
+
+    lines = rd.read_lines(spark, _write_text([line(), "", line(f3='"quoted'), "\t\t"]))
+    assert jobs.count_logs(lines) == 4
+    parsed = rd.parse_web_log_lines(lines)
+    assert [r.imsi for r in parsed.rows.collect()] == ["460001,x", '"quoted']
+    calls = rd.read_call_record_text(spark, _write_text(['7,2024-03-04 09:20:00,15', '"8,2024-03-04 09:30:00,16', "9,bad,17"]))
+    got = sorted((r.uid, r.time, r.location) for r in rd.parse_call_records(calls).rows.collect())
+    assert got == [('"8', 1709544600.0, "16"), ("7", 1709544000.0, "15")]
+    movement = rd.read_movement_text(spark, _write_text(["10,1683000000.125,3,extra", "bad", "2,abc,4"]))
+    assert [tuple(r) for r in movement.collect()] == [("10", 1683000000.125, "3")]
+
+
+def test_call_records_can_fail_fast(spark):
+    recs = spark.createDataFrame([("7", "2024-03-04 09:20:00", "15"), ("7", "nope", "15")], "uid string, local_time string, site string")
+    with pytest.raises(Exception):
+        rd.parse_call_records(recs, on_bad="fail").rows.collect()
