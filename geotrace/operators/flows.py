@@ -13,27 +13,30 @@ map-side before they shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrace.functions import timecols as tc
 from geotrace.functions.ordering import order_columns
+from geotrace.operators import sequence as sq
 
 
-def transitions(movement: DataFrame, interval: float = 3600) -> DataFrame:
-    """``uid, bucket, origin, destination``: one row per location change inside a bucket."""
+def transitions(movement: DataFrame, interval: float = 3600, split_seconds: float | None = None) -> DataFrame:
+    """``uid, bucket, origin, destination``: one row per location change inside a bucket.
+
+    ``split_seconds`` spreads each (user, bucket) over several tasks, for data
+    where one user's rows in one bucket are too many for one task.
+    """
     rows = movement.withColumn("bucket", tc.index_of(F.col("time"), interval))
-    w = Window.partitionBy("uid", "bucket").orderBy(*order_columns(rows))
-    return (
-        rows.withColumn("origin", F.lag("location").over(w))
-        .filter(F.col("origin").isNotNull() & (F.col("origin") != F.col("location")))
-        .select("uid", "bucket", "origin", F.col("location").alias("destination"))
+    rows = sq.with_previous(rows, ["uid", "bucket"], order_columns(rows), ["location"], split_seconds)
+    return rows.filter(F.col("prev_location").isNotNull() & (F.col("prev_location") != F.col("location"))).select(
+        "uid", "bucket", F.col("prev_location").alias("origin"), F.col("location").alias("destination")
     )
 
 
-def flow_counts(movement: DataFrame, interval: float = 3600) -> DataFrame:
+def flow_counts(movement: DataFrame, interval: float = 3600, split_seconds: float | None = None) -> DataFrame:
     """``bucket, origin, destination, n_users, n_trips`` over every edge with a trip."""
-    per_user = transitions(movement, interval).groupBy("bucket", "origin", "destination", "uid").agg(
+    per_user = transitions(movement, interval, split_seconds).groupBy("bucket", "origin", "destination", "uid").agg(
         F.count(F.lit(1)).alias("trips")
     )
     return per_user.groupBy("bucket", "origin", "destination").agg(
@@ -54,6 +57,8 @@ def sort_flows(flows: DataFrame) -> DataFrame:
     return flows.orderBy("bucket", "origin", "destination")
 
 
-def flow_report(movement: DataFrame, interval: float = 21600, min_count: int = 5, by: str = "users") -> DataFrame:
+def flow_report(
+    movement: DataFrame, interval: float = 21600, min_count: int = 5, by: str = "users", split_seconds: float | None = None
+) -> DataFrame:
     """Thresholded, sorted flows: the six-hour origin-destination report."""
-    return sort_flows(filter_flows(flow_counts(movement, interval), min_count, by))
+    return sort_flows(filter_flows(flow_counts(movement, interval, split_seconds), min_count, by))

@@ -99,3 +99,48 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         cond = F.col(k).eqNullSafe(F.col("_r_" + k))
         on = cond if on is None else on & cond
     return left.join(renamed, on, how).drop(*["_r_" + k for k in keys])
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    columns: Sequence[str],
+    split_seconds: float | None = None,
+    time: str = "time",
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Adds ``prefix + c`` for each of ``columns``: its value on the previous row
+    of the same ``keys`` group in ``order`` (null on the group's first row).
+
+    With ``split_seconds`` unset this is a plain ``lag`` over a window
+    partitioned by ``keys``.  With it set, each group is further cut into
+    ``split_seconds``-wide pieces so that no task holds a whole group; the last
+    row of each piece is handed to the next piece through a summary with one
+    row per piece.  Use it when a single group (one user's rows in one slot or
+    bucket) can be too large for one task.  ``order`` must start with the time.
+    """
+    keys, columns = list(keys), list(columns)
+    if split_seconds is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        for c in columns:
+            df = df.withColumn(prefix + c, F.lag(c).over(w))
+        return df
+    rows = df.withColumn("_piece", tc.index_of(F.col(time), split_seconds))
+    w = Window.partitionBy(*keys, "_piece").orderBy(*order)
+    rows = rows.withColumn("_ppos", F.row_number().over(w))
+    for c in columns:
+        rows = rows.withColumn(prefix + c, F.lag(c).over(w))
+    tails = rows.groupBy(*keys, "_piece").agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("_ppos")).alias("_ptail")
+    )
+    handed = tails.select(
+        *keys, "_piece", F.lag("_ptail").over(Window.partitionBy(*keys).orderBy("_piece")).alias("_pprev")
+    )
+    joined = null_safe_join(rows, handed, [*keys, "_piece"])
+    first = F.col("_ppos") == 1
+    for c in columns:
+        joined = joined.withColumn(
+            prefix + c, F.when(first, F.col("_pprev").getField(c)).otherwise(F.col(prefix + c))
+        )
+    return joined.drop("_piece", "_ppos", "_pprev")

@@ -32,12 +32,13 @@ def location_share(movement: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous_in_slot(movement: DataFrame, slot: float) -> DataFrame:
+def _with_previous_in_slot(movement: DataFrame, slot: float, split_seconds: float | None) -> DataFrame:
     """Every row with its slot (``_slot``) and the previous row's location in
-    the slot (``_p``); partitioned by (user, slot)."""
+    the slot (``_p``); partitioned by (user, slot), or by (user, slot, piece)
+    with ``split_seconds``."""
     rows = movement.withColumn("_slot", tc.index_of("time", slot))
-    w = Window.partitionBy("uid", "_slot").orderBy(*order_columns(rows))
-    return rows.withColumn("_p", F.lag("location").over(w))
+    rows = sq.with_previous(rows, ["uid", "_slot"], order_columns(rows), ["location"], split_seconds)
+    return rows.withColumnRenamed("prev_location", "_p")
 
 
 def _switches(rows: DataFrame, counts: DataFrame, merge_ties: bool) -> DataFrame:
@@ -74,7 +75,11 @@ def _pairs(switches: DataFrame, min_switches: int) -> DataFrame:
 
 
 def oscillating_pairs(
-    movement: DataFrame, slot: float = tc.SLOT_SECONDS, min_switches: int = 3, merge_ties: bool = False
+    movement: DataFrame,
+    slot: float = tc.SLOT_SECONDS,
+    min_switches: int = 3,
+    merge_ties: bool = False,
+    split_seconds: float | None = None,
 ) -> DataFrame:
     """``uid, slot, minor, major, n``: location pairs a user switches between at
     least ``min_switches`` times inside one slot.
@@ -85,7 +90,7 @@ def oscillating_pairs(
     ``merge_ties=True``
     files both directions with the smaller location text as the major.
     """
-    rows = _with_previous_in_slot(movement, slot)
+    rows = _with_previous_in_slot(movement, slot, split_seconds)
     return _pairs(_switches(rows, location_counts(movement), merge_ties), min_switches).select(
         "uid",
         F.col("_slot").alias("slot"),
@@ -96,9 +101,9 @@ def oscillating_pairs(
 
 
 def _relabelled(
-    movement: DataFrame, slot: float, min_switches: int, merge_ties: bool
+    movement: DataFrame, slot: float, min_switches: int, merge_ties: bool, split_seconds: float | None = None
 ) -> DataFrame:
-    rows = _with_previous_in_slot(movement, slot)
+    rows = _with_previous_in_slot(movement, slot, split_seconds)
     rules = (
         _pairs(_switches(rows, location_counts(movement), merge_ties), min_switches)
         .groupBy("uid", "_slot", "_minor")
@@ -113,7 +118,11 @@ def _relabelled(
 
 
 def smooth_oscillation(
-    movement: DataFrame, slot: float = tc.SLOT_SECONDS, min_switches: int = 3, merge_ties: bool = False
+    movement: DataFrame,
+    slot: float = tc.SLOT_SECONDS,
+    min_switches: int = 3,
+    merge_ties: bool = False,
+    split_seconds: float | None = None,
 ) -> DataFrame:
     """Relabels, within each slot, the minor location of every oscillating pair
     as its major.  One minor with several majors takes the pair with the most
@@ -123,23 +132,26 @@ def smooth_oscillation(
     Returns every input row with ``location`` replaced and the input location
     kept as ``original_location``.
     """
-    out = _relabelled(movement, slot, min_switches, merge_ties)
+    out = _relabelled(movement, slot, min_switches, merge_ties, split_seconds)
     extra = [c for c in movement.columns if c not in ("uid", "time", "location")]
     return out.select(
         "uid", "time", F.col("_new").alias("location"), F.col("location").alias("original_location"), *extra
     )
 
 
-def drop_repeats_in_slot(movement: DataFrame, slot: float = tc.SLOT_SECONDS) -> DataFrame:
+def drop_repeats_in_slot(movement: DataFrame, slot: float = tc.SLOT_SECONDS, split_seconds: float | None = None) -> DataFrame:
     """Keeps the first row of each same-location run, restarting in every slot."""
     rows = movement.withColumn("_slot", tc.index_of("time", slot))
-    w = Window.partitionBy("uid", "_slot").orderBy(*order_columns(rows))
-    prev = F.lag("location").over(w)
-    return rows.withColumn("_prev", prev).filter(~F.col("location").eqNullSafe(F.col("_prev"))).drop("_slot", "_prev")
+    rows = sq.with_previous(rows, ["uid", "_slot"], order_columns(rows), ["location"], split_seconds, prefix="_prev_")
+    return rows.filter(~F.col("location").eqNullSafe(F.col("_prev_location"))).drop("_slot", "_prev_location")
 
 
 def smooth_and_drop_repeats(
-    movement: DataFrame, slot: float = tc.SLOT_SECONDS, min_switches: int = 3, merge_ties: bool = False
+    movement: DataFrame,
+    slot: float = tc.SLOT_SECONDS,
+    min_switches: int = 3,
+    merge_ties: bool = False,
+    split_seconds: float | None = None,
 ) -> DataFrame:
     """Ping-pong relabelling followed by in-slot repeat removal on the new labels.
 
@@ -147,13 +159,11 @@ def smooth_and_drop_repeats(
     relabelled rows exactly as the switches were read (by original location on
     equal times).
     """
-    out = _relabelled(movement, slot, min_switches, merge_ties)
-    w = Window.partitionBy("uid", "_slot").orderBy(*order_columns(out))
+    out = _relabelled(movement, slot, min_switches, merge_ties, split_seconds)
+    out = sq.with_previous(out, ["uid", "_slot"], order_columns(out), ["_new"], split_seconds)
     extra = [c for c in movement.columns if c not in ("uid", "time", "location")]
-    return (
-        out.withColumn("_prev_new", F.lag("_new").over(w))
-        .filter(~F.col("_new").eqNullSafe(F.col("_prev_new")))
-        .select("uid", "time", F.col("_new").alias("location"), *extra)
+    return out.filter(~F.col("_new").eqNullSafe(F.col("prev__new"))).select(
+        "uid", "time", F.col("_new").alias("location"), *extra
     )
 
 

@@ -42,12 +42,15 @@ def cleanse(
     min_switches: int = 3,
     merge_ties: bool = False,
     checkpoint: bool = True,
+    split_seconds: float | None = None,
 ) -> DataFrame:
     """``uid, time, location, anchor``: cleansed trajectories of quality users.
 
     Quality is judged on the raw rows; smoothing and repeat removal follow; the
     home is inferred from the cleaned rows.  With ``add_home`` users without a
     home are dropped and their anchor rows are added (``anchor`` true).
+    ``split_seconds`` spreads each user's slot over several tasks (see
+    :func:`geotrace.operators.sequence.with_previous`) for very dense users.
     With ``checkpoint`` the rows of quality users and the cleaned rows are
     written as tables under the shared checkpoint folder, because smoothing
     and the home step each read their input several times.
@@ -65,7 +68,9 @@ def cleanse(
         # Smoothing reads the kept rows three ways (rows, and per-location
         # counts for both ends of each switch).
         kept = materialize(kept, "quality-users")
-    cleaned = tj.smooth_and_drop_repeats(kept, slot=slot, min_switches=min_switches, merge_ties=merge_ties).select(
+    cleaned = tj.smooth_and_drop_repeats(
+        kept, slot=slot, min_switches=min_switches, merge_ties=merge_ties, split_seconds=split_seconds
+    ).select(
         "uid", "time", "location"
     )
     if add_home:

@@ -145,6 +145,8 @@ def test_anchored_windows_match_brute_force(spark, rows, seed):
 def test_flows_match_brute_force(spark, rows, seed):
     got = bag(fl.flow_counts(frame(spark, rows, seed), 1800), "bucket", "origin", "destination", "n_users", "n_trips")
     assert got == brute_flows(rows, 1800)
+    split = fl.flow_counts(frame(spark, rows, seed), 1800, split_seconds=120)
+    assert bag(split, "bucket", "origin", "destination", "n_users", "n_trips") == got
     assert all(n_users <= n_trips for _, _, _, n_users, n_trips in got)
 
 
@@ -154,3 +156,5 @@ def test_slot_repeats_and_smoothing_match_brute_force(spark, rows, seed):
     df = frame(spark, rows, seed)
     assert bag(tj.drop_repeats_in_slot(df, 1800), "uid", "time", "location") == brute_slot_repeats(rows, 1800)
     assert bag(tj.smooth_and_drop_repeats(df), "uid", "time", "location") == brute_smooth(rows)
+    assert bag(tj.drop_repeats_in_slot(df, 1800, split_seconds=120), "uid", "time", "location") == brute_slot_repeats(rows, 1800)
+    assert bag(tj.smooth_and_drop_repeats(df, split_seconds=120), "uid", "time", "location") == brute_smooth(rows)
