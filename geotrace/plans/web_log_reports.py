@@ -364,3 +364,30 @@ def city_flow_report(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SAL
     from geotrace.operators import flows as fl
 
     return fl.flow_report(cl.city_workflow(_lines(spark, data_dir), salt).movement, 21600, 5, "users")
+
+
+def web_log_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays of each repaired subscriber at each base station, split at
+    silences of six hours or more (``uid, start_time, end_time, location``
+    with the station id as text)."""
+    from geotrace.operators import trajectory as tj
+
+    return tj.stays(lg.logs_to_movement(lg.repair_user_ids(_logs(spark, data_dir))), 21600)
+
+
+WEB_LOG_STAYS_SQL = """
+WITH movement AS (
+  SELECT split_part(imsi, ',', 1) AS uid, ttime AS time, CAST(bs AS VARCHAR) AS location FROM web_logs
+  WHERE length(split_part(imsi, ',', 1)) > 0
+), o AS (
+  SELECT uid, time, location,
+         lag(time) OVER (PARTITION BY uid ORDER BY time, location) AS pt,
+         lag(location) OVER (PARTITION BY uid ORDER BY time, location) AS pl
+  FROM movement
+), g AS (
+  SELECT *, sum(CASE WHEN pt IS NULL OR pl <> location OR time - pt >= 21600 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY uid ORDER BY time, location ROWS UNBOUNDED PRECEDING) AS sid
+  FROM o
+)
+SELECT uid, min(time) AS start_time, max(time) AS end_time, min(location) AS location FROM g GROUP BY uid, sid
+"""
