@@ -273,6 +273,19 @@ def _jump_starts(rows: DataFrame, heads: DataFrame, span: float, chunk_seconds:
     return reached
 
 
+def dwell_time_per_location(stays_df: DataFrame) -> DataFrame:
+    """``location, n_stays, n_users, dwell_seconds``: how long users stayed at each
+    location in total (a one-row stay adds nothing), to rank places by presence."""
+    per_user = stays_df.groupBy("location", "uid").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("end_time") - F.col("start_time")).alias("_d")
+    )
+    return per_user.groupBy("location").agg(
+        F.sum("_n").cast("bigint").alias("n_stays"),
+        F.count(F.lit(1)).alias("n_users"),
+        F.sum("_d").alias("dwell_seconds"),
+    )
+
+
 def drop_repeats_anchored(
     movement: DataFrame,
     span: float = 60,

@@ -370,6 +370,18 @@ def stays_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 STAYS_AS_CODED_SQL = _STAYS_SQL + "SELECT uid, start_time, end_time, location FROM st WHERE sid < last_sid"
 
 
+def dwell_time_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total stay time, stays and distinct users per location (stays split at
+    six-hour silences)."""
+    return tj.dwell_time_per_location(tj.stays(_movement(spark, data_dir), 21600))
+
+
+DWELL_TIME_PER_LOCATION_SQL = _STAYS_SQL + """
+SELECT location, count(*) AS n_stays, count(DISTINCT uid) AS n_users, sum(end_time - start_time) AS dwell_seconds
+FROM st GROUP BY location
+"""
+
+
 # ------------------------------------------------------------------------ home
 
 _NIGHT_SQL = """
