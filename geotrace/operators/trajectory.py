@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geotrace.functions import timecols as tc
 from geotrace.functions.ordering import order_columns
 from geotrace.operators import sequence as sq
+from geotrace.session import materialize
 
 
 def location_counts(movement: DataFrame) -> DataFrame:
@@ -188,26 +189,43 @@ def stays(movement: DataFrame, gap: float = 21600, keep_last: bool = True, chunk
     return out.select("uid", "start_time", "end_time", "location")
 
 
-# Bursts with at most this many distinct times are folded in one task; larger
-# bursts take the distributed pointer-doubling path.  Both are exact.
+# Bursts with at most this many rows are folded in one task; larger bursts
+# take the distributed pointer-doubling path.  Both are exact.
 FOLD_LIMIT = 10000
 
 
-def _fold_starts(rows: DataFrame, span: float) -> DataFrame:
-    """Window starts of each burst by a sequential fold over its sorted distinct times."""
+def _fold_kept(rows: DataFrame, span: float, base_cols: list[str]) -> DataFrame:
+    """The rows each burst keeps, from one sorted array per burst: fold the
+    window starts over its distinct times, then keep each row that is the
+    first at a window start or changes location.  Used only where a burst's
+    rows are bounded (see :func:`drop_repeats_anchored`)."""
+    ordered = ["time", *(["seq"] if "seq" in base_cols else []), "location"]
     s = F.lit(float(span))
+    arr = F.col("_rows")
+    times = F.array_distinct(F.transform(arr, lambda r: r["time"]))
+    starts = F.aggregate(
+        F.slice(times, 2, F.greatest(F.size(times) - 1, F.lit(0))),
+        F.array(F.get(times, 0)),
+        lambda acc, t: F.when(t >= F.element_at(acc, -1) + s, F.concat(acc, F.array(t))).otherwise(acc),
+    )
+
+    def keep(i):
+        cur, prev = F.get(arr, i), F.get(arr, i - 1)
+        opens = F.array_contains(F.col("_starts"), cur["time"]) & (cur["time"] != prev["time"])
+        return (i == 0) | (cur["location"] != prev["location"]) | opens
+
+    picked = F.filter(
+        F.transform(
+            F.sequence(F.lit(0), F.size(arr) - 1), lambda i: F.struct(F.get(arr, i).alias("r"), keep(i).alias("k"))
+        ),
+        lambda x: x["k"],
+    )
     return (
         rows.groupBy("uid", "segment")
-        .agg(F.array_sort(F.collect_set("time")).alias("_times"))
-        .select(
-            "uid",
-            F.aggregate(
-                F.slice("_times", 2, F.greatest(F.size("_times") - 1, F.lit(0))),
-                F.array(F.get(F.col("_times"), 0)),
-                lambda acc, t: F.when(t >= F.element_at(acc, -1) + s, F.concat(acc, F.array(t))).otherwise(acc),
-            ).alias("_starts"),
-        )
-        .select("uid", F.explode("_starts").alias("time"))
+        .agg(F.array_sort(F.collect_list(F.struct(*ordered))).alias("_rows"))
+        .withColumn("_starts", starts)
+        .select("uid", F.explode(picked).alias("_x"))
+        .select("uid", *[F.col("_x.r").getField(c).alias(c) for c in base_cols if c != "uid"])
     )
 
 
@@ -257,8 +275,6 @@ def _jump_starts(rows: DataFrame, heads: DataFrame, span: float, chunk_seconds:
     1, 2, 4, ... steps are built by self-joins on (user, time); the reachable set
     then grows by each jump length in turn.  Work is spread by (user, time), so
     one long burst never lands in one task."""
-    from geotrace.session import materialize
-
     jumps = [materialize(_next_start_pointers(rows, span, chunk_seconds), "next-starts")]
     while not jumps[-1].isEmpty():
         j = jumps[-1]
@@ -300,12 +316,12 @@ def drop_repeats_anchored(
     row's.  Example: one location at 0, 40, 80, 120, 140 keeps 0, 80 and 140.
 
     A silence of ``span`` or more always opens a window, so rows are first cut
-    into bursts at such gaps with a chunked scan.  Window starts inside a burst
-    of at most ``fold_limit`` distinct times come from a fold over its sorted
-    times; longer bursts use distributed pointer doubling, so no burst's rows
-    need to fit in one task.  The scanned rows are written once as a table under
-    the shared checkpoint folder, since the burst sizes decide the plan that
-    reads them again.
+    into bursts at such gaps with a chunked scan.  A burst of at most
+    ``fold_limit`` rows is handled in one pass over its sorted rows; longer
+    bursts use distributed pointer doubling, so no burst's rows need to fit in
+    one task.  When some user has more rows than ``fold_limit``,
+    the scanned rows are written once as a table under the shared checkpoint
+    folder, since the burst sizes decide the plan that reads them again.
     """
     base_cols = ["uid", "time", "location", *(["seq"] if "seq" in movement.columns else [])]
     rows = movement.select(*base_cols)
@@ -313,25 +329,26 @@ def drop_repeats_anchored(
     def opens(pt, pl, t, loc):
         return t - pt >= F.lit(float(span))
 
-    from geotrace.session import materialize
-
-    rows = materialize(
-        sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds), "bursts"
-    )
-    sizes = rows.groupBy("uid", "segment").agg(F.count_distinct("time").alias("_size"))
+    scanned = sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds)
+    # A burst has at most as many rows as its user, so when no user exceeds
+    # the fold limit every burst is folded in one pass over the scanned rows.
+    busy_users = rows.groupBy("uid").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > fold_limit)
+    if busy_users.isEmpty():
+        return _fold_kept(scanned, span, base_cols)
+    rows = materialize(scanned, "bursts")
+    sizes = rows.groupBy("uid", "segment").agg(F.count(F.lit(1)).alias("_size"))
     large_keys = sizes.filter(F.col("_size") > fold_limit).select("uid", "segment")
     if large_keys.isEmpty():
-        starts = _fold_starts(rows, span)
-    else:
-        small = rows.join(large_keys, ["uid", "segment"], "left_anti")
-        large = rows.join(large_keys, ["uid", "segment"], "left_semi")
-        heads = large.filter(F.col("prev_time").isNull() | (F.col("time") - F.col("prev_time") >= F.lit(float(span))))
-        starts = _fold_starts(small, span).unionByName(_jump_starts(large, heads, span, chunk_seconds))
-    starts = starts.select("uid", "time").distinct().withColumn("_opens", F.lit(True))
+        return _fold_kept(rows, span, base_cols)
+    small = rows.join(large_keys, ["uid", "segment"], "left_anti")
+    large = rows.join(large_keys, ["uid", "segment"], "left_semi")
+    heads = large.filter(F.col("prev_time").isNull() | (F.col("time") - F.col("prev_time") >= F.lit(float(span))))
+    starts = _jump_starts(large, heads, span, chunk_seconds).select("uid", "time").distinct().withColumn("_opens", F.lit(True))
     first_of_time = F.col("prev_time").isNull() | (F.col("prev_time") != F.col("time"))
     keep = (
         (F.coalesce(F.col("_opens"), F.lit(False)) & first_of_time)
         | F.col("prev_location").isNull()
         | (F.col("prev_location") != F.col("location"))
     )
-    return rows.join(starts, ["uid", "time"], "left").filter(keep).select(*base_cols)
+    kept_large = large.join(starts, ["uid", "time"], "left").filter(keep).select(*base_cols)
+    return _fold_kept(small, span, base_cols).unionByName(kept_large)
