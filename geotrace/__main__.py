@@ -5,6 +5,7 @@ INPUT is a text file, folder or glob, or a Parquet table when it ends in
 
   count-logs        INPUT                   print "Total logs: n"
   profile-logs      INPUT OUTPUT            five profile lines of a raw dump
+  profile-typed     INPUT OUTPUT            five profile lines of typed logs (Parquet)
   filter-box        INPUT OUTPUT            raw lines inside the city box
   split-by-day      INPUT OUTPUT            raw lines in day=SET<MMdd>/ folders
   parse-logs        INPUT OUTPUT            typed Parquet rows (+ --quarantine)
@@ -73,6 +74,7 @@ def main(argv=None) -> int:
     runners = {
         "count-logs": lambda: jobs.count_logs(_load_lines(spark, a.input)),
         "profile-logs": lambda: jobs.profile_lines(_load_lines(spark, a.input), a.output),
+        "profile-typed": lambda: jobs.profile_logs(spark.read.parquet(a.input), a.output),
         "filter-box": lambda: jobs.filter_lines_to_box(_load_lines(spark, a.input), a.output),
         "split-by-day": lambda: jobs.split_lines_by_day(_load_lines(spark, a.input), a.output, quarantine=a.quarantine),
         "parse-logs": lambda: jobs.parse_lines(_load_lines(spark, a.input), a.output, a.quarantine),

@@ -99,10 +99,17 @@ def profile_lines(lines: DataFrame, out: str) -> JobReport:
     """Writes the five profile lines of a raw dump; counts malformed lines."""
     obs = Observation("profile_lines")
     profile = pf.profile_web_log_lines(lines, obs)
-    sinks.write_lines(pf.profile_lines_text(profile).coalesce(1), out)
+    sinks.write_profile(profile, out)
     return _report(out, obs, "malformed lines")
 
 
+def profile_logs(logs: DataFrame, out: str, approximate: bool = False) -> JobReport:
+    """Writes the five profile lines of typed web logs (exact or sketch-based
+    distinct counts)."""
+    sinks.write_profile(pf.profile_web_logs(logs, approximate=approximate), out)
+    return JobReport(out)
+
+
 def tidy_web_logs(lines: DataFrame, out: str, salt: str) -> JobReport:
     """Writes sorted ``uid,time,location`` lines of cleansed, pseudonymised users,
     and the ``code,bs,lon,lat`` dictionary at ``out + ".bm"``."""

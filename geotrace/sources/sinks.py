@@ -67,3 +67,12 @@ def write_gyration(gyration: DataFrame, path: str) -> None:
     gyration.select(
         F.concat_ws("\t", F.col("uid"), F.coalesce(F.col("radius_m").cast("string"), F.lit(""))).alias("value")
     ).write.mode("overwrite").text(path)
+
+
+def write_profile(profile: DataFrame, path: str) -> None:
+    """The five labelled lines of a one-row profile, in one file:
+    ``(Records:,n)``, ``(LON:,min,max)``, ``(LAT:,min,max)``,
+    ``(TotalUsers:,n)``, ``(TotalBS:,n)``."""
+    from geotrace.operators.profile import profile_lines_text
+
+    write_lines(profile_lines_text(profile).coalesce(1), path)

@@ -72,3 +72,9 @@ def test_command_line_runner(spark, sf001, capsys):
     out = _out("movement")
     assert main(["lines-to-movement", src, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_typed_profile_job(spark, sf001):
+    report = jobs.profile_logs(load(spark, sf001, "web_logs"), _out("typed-profile"))
+    text = [r.value for r in spark.read.text(report.output).collect()]
+    assert len(text) == 5 and text[0].startswith("(Records:,")
