@@ -21,11 +21,12 @@ from geotrace.functions.ordering import order_columns
 from geotrace.operators import sequence as sq
 
 
-def transitions(movement: DataFrame, interval: float = 3600, split_seconds: float | None = None) -> DataFrame:
+def transitions(movement: DataFrame, interval: float = 3600, split_seconds: float | str | None = "auto") -> DataFrame:
     """``uid, bucket, origin, destination``: one row per location change inside a bucket.
 
     ``split_seconds`` spreads each (user, bucket) over several tasks, for data
-    where one user's rows in one bucket are too many for one task.
+    where one user's rows in one bucket are too many for one task; ``"auto"``
+    does so only when some (user, bucket) is that large, None never does.
     """
     rows = movement.withColumn("bucket", tc.index_of(F.col("time"), interval))
     rows = sq.with_previous(rows, ["uid", "bucket"], order_columns(rows), ["location"], split_seconds)
@@ -34,7 +35,7 @@ def transitions(movement: DataFrame, interval: float = 3600, split_seconds: floa
     )
 
 
-def flow_counts(movement: DataFrame, interval: float = 3600, split_seconds: float | None = None) -> DataFrame:
+def flow_counts(movement: DataFrame, interval: float = 3600, split_seconds: float | str | None = "auto") -> DataFrame:
     """``bucket, origin, destination, n_users, n_trips`` over every edge with a trip."""
     per_user = transitions(movement, interval, split_seconds).groupBy("bucket", "origin", "destination", "uid").agg(
         F.count(F.lit(1)).alias("trips")
@@ -58,7 +59,11 @@ def sort_flows(flows: DataFrame) -> DataFrame:
 
 
 def flow_report(
-    movement: DataFrame, interval: float = 21600, min_count: int = 5, by: str = "users", split_seconds: float | None = None
+    movement: DataFrame,
+    interval: float = 21600,
+    min_count: int = 5,
+    by: str = "users",
+    split_seconds: float | str | None = "auto",
 ) -> DataFrame:
     """Thresholded, sorted flows: the six-hour origin-destination report."""
     return sort_flows(filter_flows(flow_counts(movement, interval, split_seconds), min_count, by))

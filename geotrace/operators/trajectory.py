@@ -3,7 +3,8 @@ removal and stays.
 
 A user's rows are read in the order of :mod:`geotrace.functions.ordering`
 (time, then ``seq`` if present, then location text).  Per-slot steps use
-windows partitioned by (user, slot); steps that need a user's whole history
+windows partitioned by (user, slot), cut further into pieces when a single
+(user, slot) is very large; steps that need a user's whole history
 (stays, anchored windows) use the chunked scans of
 :mod:`geotrace.operators.sequence`, so no step needs one task per user.
 """
@@ -33,13 +34,14 @@ def location_share(movement: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous_in_slot(movement: DataFrame, slot: float, split_seconds: float | None) -> DataFrame:
+def _with_previous_in_slot(movement: DataFrame, slot: float, split_seconds) -> tuple[DataFrame, float | None]:
     """Every row with its slot (``_slot``) and the previous row's location in
     the slot (``_p``); partitioned by (user, slot), or by (user, slot, piece)
-    with ``split_seconds``."""
+    with ``split_seconds``.  Also returns the resolved piece width."""
     rows = movement.withColumn("_slot", tc.index_of("time", slot))
-    rows = sq.with_previous(rows, ["uid", "_slot"], order_columns(rows), ["location"], split_seconds)
-    return rows.withColumnRenamed("prev_location", "_p")
+    split = sq.resolve_split(rows, ["uid", "_slot"], split_seconds)
+    rows = sq.with_previous(rows, ["uid", "_slot"], order_columns(rows), ["location"], split)
+    return rows.withColumnRenamed("prev_location", "_p"), split
 
 
 def _switches(rows: DataFrame, counts: DataFrame, merge_ties: bool) -> DataFrame:
@@ -80,7 +82,7 @@ def oscillating_pairs(
     slot: float = tc.SLOT_SECONDS,
     min_switches: int = 3,
     merge_ties: bool = False,
-    split_seconds: float | None = None,
+    split_seconds: float | str | None = "auto",
 ) -> DataFrame:
     """``uid, slot, minor, major, n``: location pairs a user switches between at
     least ``min_switches`` times inside one slot.
@@ -91,7 +93,7 @@ def oscillating_pairs(
     ``merge_ties=True``
     files both directions with the smaller location text as the major.
     """
-    rows = _with_previous_in_slot(movement, slot, split_seconds)
+    rows, _ = _with_previous_in_slot(movement, slot, split_seconds)
     return _pairs(_switches(rows, location_counts(movement), merge_ties), min_switches).select(
         "uid",
         F.col("_slot").alias("slot"),
@@ -102,9 +104,9 @@ def oscillating_pairs(
 
 
 def _relabelled(
-    movement: DataFrame, slot: float, min_switches: int, merge_ties: bool, split_seconds: float | None = None
-) -> DataFrame:
-    rows = _with_previous_in_slot(movement, slot, split_seconds)
+    movement: DataFrame, slot: float, min_switches: int, merge_ties: bool, split_seconds="auto"
+) -> tuple[DataFrame, float | None]:
+    rows, split = _with_previous_in_slot(movement, slot, split_seconds)
     rules = (
         _pairs(_switches(rows, location_counts(movement), merge_ties), min_switches)
         .groupBy("uid", "_slot", "_minor")
@@ -115,7 +117,7 @@ def _relabelled(
     relabelled = rows.join(rules, ["uid", "_slot"], "left").withColumn(
         "_new", F.coalesce(F.try_element_at(F.col("_rules"), F.col("location")), F.col("location"))
     )
-    return relabelled
+    return relabelled, split
 
 
 def smooth_oscillation(
@@ -123,7 +125,7 @@ def smooth_oscillation(
     slot: float = tc.SLOT_SECONDS,
     min_switches: int = 3,
     merge_ties: bool = False,
-    split_seconds: float | None = None,
+    split_seconds: float | str | None = "auto",
 ) -> DataFrame:
     """Relabels, within each slot, the minor location of every oscillating pair
     as its major.  One minor with several majors takes the pair with the most
@@ -133,14 +135,16 @@ def smooth_oscillation(
     Returns every input row with ``location`` replaced and the input location
     kept as ``original_location``.
     """
-    out = _relabelled(movement, slot, min_switches, merge_ties, split_seconds)
+    out, _ = _relabelled(movement, slot, min_switches, merge_ties, split_seconds)
     extra = [c for c in movement.columns if c not in ("uid", "time", "location")]
     return out.select(
         "uid", "time", F.col("_new").alias("location"), F.col("location").alias("original_location"), *extra
     )
 
 
-def drop_repeats_in_slot(movement: DataFrame, slot: float = tc.SLOT_SECONDS, split_seconds: float | None = None) -> DataFrame:
+def drop_repeats_in_slot(
+    movement: DataFrame, slot: float = tc.SLOT_SECONDS, split_seconds: float | str | None = "auto"
+) -> DataFrame:
     """Keeps the first row of each same-location run, restarting in every slot."""
     rows = movement.withColumn("_slot", tc.index_of("time", slot))
     rows = sq.with_previous(rows, ["uid", "_slot"], order_columns(rows), ["location"], split_seconds, prefix="_prev_")
@@ -152,7 +156,7 @@ def smooth_and_drop_repeats(
     slot: float = tc.SLOT_SECONDS,
     min_switches: int = 3,
     merge_ties: bool = False,
-    split_seconds: float | None = None,
+    split_seconds: float | str | None = "auto",
 ) -> DataFrame:
     """Ping-pong relabelling followed by in-slot repeat removal on the new labels.
 
@@ -160,8 +164,8 @@ def smooth_and_drop_repeats(
     relabelled rows exactly as the switches were read (by original location on
     equal times).
     """
-    out = _relabelled(movement, slot, min_switches, merge_ties, split_seconds)
-    out = sq.with_previous(out, ["uid", "_slot"], order_columns(out), ["_new"], split_seconds)
+    out, split = _relabelled(movement, slot, min_switches, merge_ties, split_seconds)
+    out = sq.with_previous(out, ["uid", "_slot"], order_columns(out), ["_new"], split)
     extra = [c for c in movement.columns if c not in ("uid", "time", "location")]
     return out.filter(~F.col("_new").eqNullSafe(F.col("prev__new"))).select(
         "uid", "time", F.col("_new").alias("location"), *extra

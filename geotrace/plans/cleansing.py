@@ -42,7 +42,7 @@ def cleanse(
     min_switches: int = 3,
     merge_ties: bool = False,
     checkpoint: bool = True,
-    split_seconds: float | None = None,
+    split_seconds: float | str | None = "auto",
 ) -> DataFrame:
     """``uid, time, location, anchor``: cleansed trajectories of quality users.
 
