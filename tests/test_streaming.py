@@ -46,3 +46,20 @@ def test_line_streams_resume_without_duplicates(spark):
     assert spark.read.text(os.path.join(out_a, "rejected")).count() == 2
     assert spark.read.parquet(os.path.join(out_b, "rows")).count() == 2
     assert spark.read.text(os.path.join(out_b, "rejected")).count() == 3
+
+
+def test_stream_reports_equal_batch_reports_on_odd_tables(spark, data_root):
+    import os
+
+    from geotrace.plans import movement_reports, web_log_reports
+
+    folder = os.path.join(data_root, "odd")
+    pairs = [
+        (sflows.stream_flow_counts, movement_reports.flow_counts_hourly),
+        (slogs.stream_parse_web_log_lines, web_log_reports.parse_web_log_lines),
+        (slogs.stream_split_logs_by_day, web_log_reports.split_logs_by_day),
+    ]
+    for stream, batch in pairs:
+        got, want = stream(spark, folder), batch(spark, folder)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
