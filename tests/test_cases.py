@@ -285,3 +285,12 @@ def test_distance_and_typed_movement(spark):
     logs = _logs(spark, [("u", T, 22101000001, 120.25, 30.5)])
     assert lg.logs_to_movement(logs).collect()[0].location == "22101000001"
     assert lg.logs_to_movement(logs, with_coords=True).collect()[0].location == "22101000001,120.25,30.5"
+
+
+def test_anchored_windows_follow_sequence_numbers(spark):
+    with_seq = movement(spark, [("u", T, "A", 2), ("u", T, "B", 1), ("u", T + 30, "B", 3)], with_seq=True)
+    for limit in (10000, 0):
+        got = [(r.time - T, r.location) for r in tj.drop_repeats_anchored(with_seq, fold_limit=limit).orderBy("seq").collect()]
+        assert got == [(0, "B"), (0, "A"), (30, "B")]
+    without = movement(spark, [("u", T, "A"), ("u", T, "B"), ("u", T + 30, "B")])
+    assert _labels(tj.drop_repeats_anchored(without)) == [(T, "A"), (T, "B")]
