@@ -127,8 +127,10 @@ def brute_smooth(rows, slot=1800, min_switches=3):
 @SETTINGS
 @given(rows=rows_strategy, seed=st.integers(0, 100))
 def test_stays_match_brute_force(spark, rows, seed):
-    got = bag(tj.stays(frame(spark, rows, seed), gap=600), "uid", "start_time", "end_time", "location")
-    assert got == brute_stays(rows, 600)
+    df = frame(spark, rows, seed)
+    want = brute_stays(rows, 600)
+    assert bag(tj.stays(df, gap=600), "uid", "start_time", "end_time", "location") == want
+    assert bag(tj.stays(df, gap=600, chunk_seconds=300), "uid", "start_time", "end_time", "location") == want
 
 
 @SETTINGS
