@@ -131,6 +131,12 @@ def test_stays_match_brute_force(spark, rows, seed):
     want = brute_stays(rows, 600)
     assert bag(tj.stays(df, gap=600), "uid", "start_time", "end_time", "location") == want
     assert bag(tj.stays(df, gap=600, chunk_seconds=300), "uid", "start_time", "end_time", "location") == want
+    last = {}
+    for u, start, end, loc in want:
+        if u not in last or start > last[u][1]:
+            last[u] = (u, start, end, loc)
+    without_last = want - Counter(last.values())
+    assert bag(tj.stays(df, gap=600, keep_last=False), "uid", "start_time", "end_time", "location") == without_last
 
 
 @SETTINGS
