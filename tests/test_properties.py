@@ -37,18 +37,19 @@ def bag(df, *cols):
     return Counter(tuple(r) for r in df.select(*cols).collect())
 
 
-def brute_stays(rows, gap):
+def brute_stays(rows, gap, keep_last=True):
     out = []
     for u, seq in by_user(rows).items():
-        cur = None
+        stays, cur = [], None
         for t, loc in seq:
             if cur is None or loc != cur[2] or t - last >= gap:
                 if cur:
-                    out.append((u, cur[0], cur[1], cur[2]))
+                    stays.append((u, cur[0], cur[1], cur[2]))
                 cur = [t, t, loc]
             cur[1] = t
             last = t
-        out.append((u, cur[0], cur[1], cur[2]))
+        stays.append((u, cur[0], cur[1], cur[2]))
+        out.extend(stays if keep_last else stays[:-1])
     return Counter(out)
 
 
@@ -131,11 +132,7 @@ def test_stays_match_brute_force(spark, rows, seed):
     want = brute_stays(rows, 600)
     assert bag(tj.stays(df, gap=600), "uid", "start_time", "end_time", "location") == want
     assert bag(tj.stays(df, gap=600, chunk_seconds=300), "uid", "start_time", "end_time", "location") == want
-    last = {}
-    for u, start, end, loc in want:
-        if u not in last or start > last[u][1]:
-            last[u] = (u, start, end, loc)
-    without_last = want - Counter(last.values())
+    without_last = brute_stays(rows, 600, keep_last=False)
     assert bag(tj.stays(df, gap=600, keep_last=False), "uid", "start_time", "end_time", "location") == without_last
 
 
