@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrace.llm import exact_copies, fertility, mixing, near_copies, packing
+from geotrace.llm import exact_copies, fertility, licences, mixing, near_copies, packing, personal_data
 from geotrace.plans.tables import load
 
 DOCUMENTS = "documents"
@@ -37,3 +37,36 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of every document so that each source meets its target."""
     return mixing.plan_mix(load(spark, data_dir, DOCUMENTS)).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:first:last``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by known format, and all spans."""
+    found = personal_data.find(load(spark, data_dir, DOCUMENTS))
+    known = F.filter("spans", lambda s: ~s["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    scanned = licences.scan(load(spark, data_dir, DOCUMENTS))
+    none = F.array().cast("array<string>")
+    base, own = F.coalesce(F.col("names.label"), none), F.coalesce(F.col("notices.label"), none)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.coalesce(F.size("names"), F.lit(0)).cast("long").alias("n_base"),
+        F.array_min("names.at").alias("first_word"),
+        F.array_max("names.at").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, own)), ",").alias("labels"),
+        "score",
+    )
