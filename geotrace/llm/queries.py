@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrace.llm import exact_copies, fertility, licences, mixing, near_copies, packing, personal_data
+from geotrace.llm import exact_copies, fertility, licences, main_text, mixing, near_copies, packing, passages, personal_data, secret_spans
 from geotrace.plans.tables import load
 
 DOCUMENTS = "documents"
+PAGES = "pages"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,28 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def secret_finds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by known format, and all spans."""
+    found = secret_spans.find(load(spark, data_dir, DOCUMENTS))
+    known = F.filter("spans", lambda s: s["kind"] != "tagged")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, ["assign", "access", "hex"])
+    return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that documents share."""
+    return passages.find_shared(load(spark, data_dir, DOCUMENTS))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract(load(spark, data_dir, PAGES)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named or quoted in every document."""
     scanned = licences.scan(load(spark, data_dir, DOCUMENTS))
