@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,52 +67,82 @@ def repeated_words(words: np.ndarray, width: int = 5) -> int:
     return int((np.cumsum(covered) > 0).sum())
 
 
-def _describe(texts: list[bytes], pieces, tokens) -> Iterator[tuple]:
-    """Counts and measures of each text.  Each distinct word of the batch is
-    tokenised once, as both vocabularies never merge across words."""
-    index: dict[bytes, int] = defaultdict()
-    index.default_factory = index.__len__
-    words = [np.fromiter(map(index.__getitem__, split), np.int64, len(split)) for split in map(bytes.split, texts)]
-    distinct = [w.decode("utf-8", "replace") for w in index]
-    ids = pieces.encode(distinct, num_threads=1) if distinct else []
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for word in ids for i in word), np.int64, int(sizes.sum()))
-    ends = np.cumsum(sizes)
-    is_byte = np.fromiter((pieces.is_byte(i) for i in range(pieces.vocab_size())), bool)
-    before = np.concatenate([[0], np.cumsum(is_byte[flat])])
-    in_bytes = before[ends] - before[ends - sizes]
-    plain = np.fromiter((len(tokens(" " + w)) for w in distinct), np.int64, len(distinct))
-    for text, own in zip(texts, words):
+class WordTable:
+    """How the vocabularies cut each word seen so far.  No token spans two words, so
+    each distinct word is tokenised once; the table starts anew beyond ``most`` words
+    to bound its memory."""
+
+    def __init__(self, pieces, tokens, most: int = 250_000):
+        self.pieces, self.tokens, self.most = pieces, tokens, most
+        self.is_byte = np.fromiter(map(pieces.is_byte, range(pieces.vocab_size())), bool)
+        self.clear()
+
+    def clear(self) -> None:
+        self.index: dict[bytes, int] = defaultdict()
+        self.index.default_factory = self.index.__len__
+        self.sizes = self.plain = self.in_bytes = self.flat = np.zeros(0, np.int32)
+
+    def add(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The words of each text as row numbers of the table."""
+        if len(self.index) > self.most:
+            self.clear()
+        known = len(self.index)
+        words = [np.fromiter(map(self.index.__getitem__, split), np.int64, len(split)) for split in map(bytes.split, texts)]
+        new = [w.decode("utf-8", "replace") for w in islice(self.index, known, None)]
+        if new:
+            ids = self.pieces.encode(new, num_threads=1)
+            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+            before = np.concatenate([[0], np.cumsum(self.is_byte[flat])])
+            ends = np.cumsum(sizes)
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.in_bytes = np.concatenate([self.in_bytes, before[ends] - before[ends - sizes]])
+            self.plain = np.concatenate([self.plain, np.fromiter((len(self.tokens(" " + w)) for w in new), np.int32, len(new))])
+            self.flat = np.concatenate([self.flat, flat])
+            self.ends = np.cumsum(self.sizes, dtype=np.int64)
+        return words
+
+    def measures(self, words: np.ndarray, chars: int) -> tuple:
+        """Number of pieces, then ``MEASURES``, of a text."""
+        sizes = self.sizes[words].astype(np.int64)
+        n = int(sizes.sum())
+        if not n:
+            return (0, *[None] * len(MEASURES))
+        at = np.repeat(self.ends[words] - np.cumsum(sizes), sizes) + np.arange(n)
+        often = np.bincount(self.flat[at])
+        often = often[often > 0]
+        entropy = float(np.log2(n) - (often * np.log2(often)).sum() / n)
+        return n, chars / int(self.plain[words].sum()), float(self.in_bytes[words].sum()) / n, entropy
+
+
+def _describe(texts: list[bytes], table: WordTable) -> Iterator[tuple]:
+    """Counts, script and measures of each text."""
+    for text, words in zip(texts, table.add(texts)):
         seen = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
         chars = len(text) - int(seen[0x80:0xC0].sum()) - int(seen[SPACES].sum())
         lines = [line for line in text.split(b"\n") if line.strip()] if b"\n" in text else []
         letters = seen @ SCRIPTS
         script = list(SCRIPT_BYTES)[int(letters.argmax())] if letters.any() else "none"
-        n = int(sizes[own].sum())
-        measures = (None,) * len(MEASURES)
-        if n:
-            counts = sizes[own]
-            at = np.repeat(ends[own] - np.cumsum(counts), counts) + np.arange(n)
-            often = np.bincount(flat[at])
-            often = often[often > 0]
-            entropy = float(np.log2(n) - (often * np.log2(often)).sum() / n)
-            measures = (chars / int(plain[own].sum()), float(in_bytes[own].sum()) / n, entropy)
-        yield (len(own), chars, int(seen[SYMBOLS].sum()), len(lines) - len(set(lines)), repeated_words(own), script, n, *measures)
+        counts = (len(words), chars, int(seen[SYMBOLS].sum()), len(lines) - len(set(lines)), repeated_words(words))
+        yield (*counts, script, *table.measures(words, chars))
 
 
 def measure(docs: DataFrame, keep: list[str], folder: str | None = None) -> DataFrame:
     """The ``keep`` columns of every document as struct ``row``, with word counts
     and vocabulary measures of its whole ``text`` (null counts as empty)."""
     model, ranks = vocabulary("piece_bpe_32k.model", folder), vocabulary("byte_bpe_multi_50k.tiktoken", folder)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col("text").cast("binary").alias("text"))
+    alone = "text" not in keep
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), *["text"] * alone)
     schema = f"row {rows.schema['row'].dataType.simpleString()}, {FIELDS}"
     kinds = [pa.int64()] * len(COUNTS) + [pa.string(), pa.int64()] + [pa.float64()] * len(MEASURES)
     names = ["row", *COUNTS, "script", "n_pieces", *MEASURES]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, tokens = piece_bpe(model), byte_bpe(ranks).encode_ordinary
-        for batch in slices(batches, "text"):
-            found = list(zip(*_describe([t or b"" for t in batch.column("text").to_pylist()], pieces, tokens)))
+        table = WordTable(piece_bpe(model), byte_bpe(ranks).encode_ordinary)
+        whole = batches if alone else (b.append_column("text", pc.struct_field(b.column("row"), "text")) for b in batches)
+        for batch in slices(whole, "text"):
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            found = list(zip(*_describe([t or b"" for t in texts], table)))
             yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, found, kinds)], names)
 
     return rows.mapInArrow(run, schema)

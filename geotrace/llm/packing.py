@@ -105,7 +105,7 @@ class SequencePacker:
         yield from self._settle(last=True)
 
 
-def _batches(pieces: Iterator[tuple], rows: int = 4096) -> Iterator[pa.RecordBatch]:
+def _batches(pieces: Iterator[tuple], rows: int = 1024) -> Iterator[pa.RecordBatch]:
     held: list[tuple] = []
     for piece in pieces:
         held.append(piece)
