@@ -8,6 +8,7 @@ the machine's own disk is the shared storage.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -43,15 +44,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def remove_work_tables(spark: SparkSession) -> int:
-    """Deletes the work folders this process created (intermediate tables and
-    stream outputs) and returns how many it removed.  Call it only once no
-    DataFrame that reads them is still needed."""
+def remove_work_tables(spark: SparkSession, among: list[str] | None = None, unless_read_by=None) -> int:
+    """Deletes work folders this process created (intermediate tables and stream
+    outputs) and returns how many it removed.
+
+    ``among`` limits this to some of them; folders that the DataFrame
+    ``unless_read_by`` reads stay.  Call it only once no other DataFrame that reads
+    them is still needed.
+    """
+    read = {part for f in unless_read_by.inputFiles() for part in f.split("/")} if unless_read_by is not None else set()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    while _CREATED:
-        path = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+    for created in [c for c in _CREATED if (among is None or c in among) and c.rsplit("/", 1)[-1] not in read]:
+        _CREATED.remove(created)
+        path = jvm.org.apache.hadoop.fs.Path(created)
         fs = path.getFileSystem(conf)
         if fs.exists(path):
             fs.delete(path, True)
@@ -59,6 +66,25 @@ def remove_work_tables(spark: SparkSession) -> int:
     return removed
 
 
+def work_tables() -> list[str]:
+    """The work folders this process created and has not removed."""
+    return list(_CREATED)
+
+
+def tidy(operator):
+    """Decorates a function that returns a DataFrame: intermediate tables it wrote
+    and its result does not read are deleted when it returns."""
+
+    @functools.wraps(operator)
+    def run(*args, **kwargs):
+        before = set(_CREATED)
+        result = operator(*args, **kwargs)
+        remove_work_tables(result.sparkSession, [c for c in _CREATED if c not in before], result)
+        return result
+
+    return run
+
+
 def file_source_path(path: str) -> str:
     """A path a streaming file source accepts for ``path``.
 
