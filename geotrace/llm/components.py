@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize
+from geotrace.session import materialize, tidy
 
 
+@tidy
 def components(links: DataFrame) -> DataFrame:
     """``node``, ``root`` for every node of ``links`` (``a``, ``b``, both long).
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize
+from geotrace.session import materialize, tidy
 
 PROBES = 2
 SLOTS_PER_ROW = 16
@@ -26,7 +26,7 @@ BLOCK = 1 << 15  # slots in one 4 KB bitmap
 @arrow_udf(T.StringType())
 def _digest(texts: pa.Array) -> pa.Array:
     # bytes.lower() changes A-Z only.
-    return pa.array([hashlib.sha256((t or b"").lower()).hexdigest() for t in texts.to_pylist()], pa.string())
+    return pa.array([hashlib.sha256((t.as_py() or b"").lower()).hexdigest() for t in texts], pa.string())
 
 
 def text_digest(text: Column) -> Column:
@@ -72,6 +72,7 @@ def with_doubt(hashed: DataFrame, digest: str, bitmaps: DataFrame, n_slots: int)
     return marked.withColumn("in_doubt", doubt).select(*hashed.columns, "in_doubt")
 
 
+@tidy
 def label_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``.
@@ -95,6 +96,7 @@ def label_copies(docs: DataFrame) -> DataFrame:
     return alone.unionByName(copies.select("doc_id", "keep_id", "group_size", stays.alias("kept"), "text_sha256"))
 
 
+@tidy
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without their copies, columns unchanged.
 

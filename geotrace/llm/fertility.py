@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrace.llm.text import byte_bpe, piece_bpe, slices, vocabulary
+from geotrace.llm.text import byte_bpe, frugal, piece_bpe, slices, vocabulary
 from geotrace.session import materialize
 
 # First bytes of UTF-8 characters by script.
@@ -72,7 +72,7 @@ class WordTable:
     each distinct word is tokenised once; the table starts anew beyond ``most`` words
     to bound its memory."""
 
-    def __init__(self, pieces, tokens, most: int = 250_000):
+    def __init__(self, pieces, tokens, most: int = 100_000):
         self.pieces, self.tokens, self.most = pieces, tokens, most
         self.is_byte = np.fromiter(map(pieces.is_byte, range(pieces.vocab_size())), bool)
         self.clear()
@@ -145,7 +145,7 @@ def measure(docs: DataFrame, keep: list[str], folder: str | None = None) -> Data
             found = list(zip(*_describe([t or b"" for t in texts], table)))
             yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, found, kinds)], names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: frugal(run(batches)), schema)
 
 
 def judge(measured: DataFrame, min_words: int = 10, max_repeats: int = 20, fence: float = 1.5) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrace.session import materialize
+from geotrace.session import materialize, tidy
 
 # Words: runs of digits, letters and characters beyond ASCII.
 LICENCE_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
@@ -73,6 +73,7 @@ def _named(words: str, phrase: str, label: str) -> Column:
     return F.transform(whole, lambda i: F.struct(i.cast("long").alias("at"), F.lit(label).alias("label")))
 
 
+@tidy
 def scan(docs: DataFrame) -> DataFrame:
     """Licences of every document, by name and by notice.
 

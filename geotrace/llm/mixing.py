@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-import re
-import pyarrow as pa
-
 from geotrace.llm.text import WORD
-from geotrace.session import materialize
+from geotrace.operators.joins import join_lookup
+from geotrace.session import materialize, tidy
 
 SEED = 20240501
 
@@ -66,6 +67,7 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs
     )
 
 
+@tidy
 def plan_mix(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -84,7 +86,7 @@ def plan_mix(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
     placed = running_total(sized, ["source", "key", "doc_id", "size"], "size", "start", "source")
     totals = targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")))
-    planned = placed.join(totals.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    planned = join_lookup(placed, totals, ["source"], ["key", "doc_id"])
     budget = F.round("target").cast("long")
     rounds = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = budget - F.col("rounds") * F.col("source_size")
@@ -107,11 +109,15 @@ def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
     return pa.array([cut(t, n) for t, n in zip(texts.to_pylist(), counts.to_pylist())], pa.string())
 
 
+@tidy
 def mix(docs: DataFrame) -> DataFrame:
     """The mixed documents, columns unchanged: as many rows of each as the mix
     takes whole copies, and one cut after its last taken word where a source's
-    budget ends.  Documents of which nothing is taken are left out."""
-    planned = plan_mix(docs, docs.columns).where("taken > 0")
+    budget ends.  Documents of which nothing is taken are left out.  The plan is made
+    on numbered rows without their texts, which are then shuffled once."""
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "rows")
+    planned = plan_mix(rows.select("row.doc_id", "row.source", "row.text", "place"), ["place"])
+    planned = materialize(planned.where("taken > 0").select("row.place", "taken", "size"), "mix").join(rows, "place")
     whole = F.floor(F.col("taken") / F.col("size"))
     part = F.col("taken") % F.col("size")
     copies = planned.select(

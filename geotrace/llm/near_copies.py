@@ -22,7 +22,7 @@ from pyspark.sql.functions import arrow_udf
 
 from geotrace.llm.components import components
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize
+from geotrace.session import materialize, tidy
 
 MAX_BITS = 4
 SEGMENTS = MAX_BITS + 1
@@ -177,6 +177,7 @@ def least_per_group(own: DataFrame, value: str) -> DataFrame:
     return materialize(joined.select("print", "least", "group_size"), "groups")
 
 
+@tidy
 def label_near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
@@ -192,6 +193,7 @@ def label_near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near-copies, columns unchanged: that with the
     smallest ``doc_id``.  Rows are numbered when they are written with their

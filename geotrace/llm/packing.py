@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrace.llm.text import byte_bpe, slices, vocabulary
+from geotrace.llm.text import byte_bpe, frugal, slices, vocabulary
 
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 ARROW_PIECES = pa.schema([
@@ -152,4 +152,4 @@ def pack(docs: DataFrame, width: int = 2048, end_id: int = 1, ranks: bytes | Non
 
         yield from _batches(pieces())
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: frugal(run(batches)), PIECES)

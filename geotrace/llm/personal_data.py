@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize
+from geotrace.session import materialize, tidy
 
 # Formats by kind.  Possessive quantifiers and \G (the end of the match before)
 # keep the search linear in long runs of letters or digits; what is found equals
@@ -124,6 +124,7 @@ def score_strings(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     return strings.where(F.col("found") >= CONFIDENT).select("hit", F.col("as_kind").alias("new_kind"))
 
 
+@tidy
 def find(docs: DataFrame) -> DataFrame:
     """Personal data of every document: ``doc_id`` and ``spans``, an array of
     ``order`` (place of the kind in ``KINDS``), ``first``, ``last`` (code points, end

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import base64
+import ctypes
+import gc
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]++"
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``column``, so that
     memory does not depend on how long the texts are.  A row is never cut."""
     for batch in batches:
@@ -32,6 +33,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
             yield batch.slice(a, b - a)
 
 
+def frugal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; afterwards the worker, which Spark keeps for later tasks,
+    gives the memory it no longer needs back to the machine."""
+    try:
+        yield from batches
+    finally:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        libc = ctypes.CDLL(None)
+        if hasattr(libc, "malloc_trim"):
+            libc.malloc_trim(0)
+
+
 def vocabulary(name: str, folder: str | None = None) -> bytes:
     """A tokenizer file as bytes, read once where the job is planned and sent to
     the tasks with their code, so that workers need no copy of the folder."""
@@ -39,7 +53,6 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-@lru_cache(maxsize=4)
 def byte_bpe(ranks: bytes):
     """Encoder of a rank file; text that looks like a special token is plain text."""
     import tiktoken
@@ -48,7 +61,6 @@ def byte_bpe(ranks: bytes):
     return tiktoken.Encoding("bytes", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-@lru_cache(maxsize=4)
 def piece_bpe(model: bytes):
     import sentencepiece
 
