@@ -114,10 +114,11 @@ def mix(docs: DataFrame) -> DataFrame:
     """The mixed documents, columns unchanged: as many rows of each as the mix
     takes whole copies, and one cut after its last taken word where a source's
     budget ends.  Documents of which nothing is taken are left out.  The plan is made
-    on numbered rows without their texts, which are then shuffled once."""
+    on numbered rows without their texts, which are then shuffled once; the plan has
+    a row for most documents, so it is merged with them, never broadcast."""
     rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "rows")
     planned = plan_mix(rows.select("row.doc_id", "row.source", "row.text", "place"), ["place"])
-    planned = materialize(planned.where("taken > 0").select("row.place", "taken", "size"), "mix").join(rows, "place")
+    planned = materialize(planned.where("taken > 0").select("row.place", "taken", "size"), "mix").hint("merge").join(rows, "place")
     whole = F.floor(F.col("taken") / F.col("size"))
     part = F.col("taken") % F.col("size")
     copies = planned.select(
