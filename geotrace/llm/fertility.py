@@ -154,7 +154,7 @@ def judge(measured: DataFrame, min_words: int = 10, max_repeats: int = 20, fence
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeats``
     percent of the words in repeated five-word windows.  Other documents are
     rejected when a measure lies outside the band of their script and length class
-    (powers of two of the token count).  A band reaches ``fence`` quartile
+    (powers of two of the word count).  A band reaches ``fence`` quartile
     distances beyond the quartiles of all documents there that pass the base rules,
     at least 5% of the median, plus what chance moves in a text of that many tokens.
 
@@ -163,7 +163,7 @@ def judge(measured: DataFrame, min_words: int = 10, max_repeats: int = 20, fence
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeats * F.col("n_words"))
     pieces = F.greatest("n_pieces", F.lit(1))
-    marked = measured.withColumn("base_failed", failed).withColumn("size_class", F.floor(F.log2(pieces)).cast("int"))
+    marked = measured.withColumn("base_failed", failed).withColumn("size_class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int"))
     points = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     bands = (
         marked.where(~F.col("base_failed"))
