@@ -16,6 +16,7 @@ INPUT is a text file, folder or glob, or a Parquet table when it ends in
   gyration          INPUT OUTPUT            radius of gyration per subscriber
   lines-to-movement INPUT OUTPUT            movement rows (Parquet) from raw lines
   parse-calls       INPUT OUTPUT            call records as movement (+ --quarantine)
+  sample-users      INPUT OUTPUT            sorted rows of well-observed users
   export-movement   INPUT OUTPUT            sorted uid,time,location lines
   code-locations    INPUT OUTPUT            coded movement + code,location dictionary
 
@@ -40,6 +41,9 @@ from geotrace.streaming import flows as sflows
 from geotrace.streaming import logs as slogs
 
 
+SALTED = ("tidy-web-logs", "city-workflow", "code-locations")
+
+
 def _await(queries):
     for q in queries:
         q.awaitTermination()
@@ -63,13 +67,15 @@ def main(argv=None) -> int:
     p.add_argument("job")
     p.add_argument("input")
     p.add_argument("output", nargs="?")
-    p.add_argument("--salt", default="geotrace")
+    p.add_argument("--salt", help="secret that the codes of users and locations depend on")
     p.add_argument("--interval", type=float, default=21600)
     p.add_argument("--min-count", type=int, default=5)
     p.add_argument("--by", default="users", choices=["users", "trips"])
     p.add_argument("--quarantine")
     p.add_argument("--once", action="store_true")
     a = p.parse_args(argv)
+    if a.job in SALTED and not a.salt:
+        p.error(f"{a.job} needs --salt: whoever knows it can rebuild the codes from a list of ids")
     spark = SparkSession.builder.appName(f"geotrace {a.job}").getOrCreate()
     runners = {
         "count-logs": lambda: jobs.count_logs(_load_lines(spark, a.input)),
@@ -85,6 +91,7 @@ def main(argv=None) -> int:
         "gyration": lambda: jobs.gyration_report(_load_lines(spark, a.input), a.output),
         "lines-to-movement": lambda: jobs.lines_to_movement(_load_lines(spark, a.input), a.output),
         "parse-calls": lambda: jobs.parse_call_record_rows(_load_calls(spark, a.input), a.output, a.quarantine),
+        "sample-users": lambda: jobs.sample_users(_load_movement(spark, a.input), a.output),
         "export-movement": lambda: jobs.export_movement(_load_movement(spark, a.input), a.output),
         "code-locations": lambda: jobs.pseudonymize_locations(_load_movement(spark, a.input), a.output, a.salt),
         "stream-split-by-day": lambda: _await(slogs.start_split_by_day(spark, a.input, a.output, available_now=a.once)),

@@ -16,12 +16,3 @@ def order_columns(df: DataFrame, time: str = "time", location: str = "location")
         cols.append(F.col("seq").asc_nulls_first())
     cols.append(F.col(location))
     return cols
-
-
-def order_struct(df: DataFrame, time: str = "time", location: str = "location") -> Column:
-    """A struct that compares in the same order as :func:`order_columns`."""
-    fields = [F.col(time).alias("t")]
-    if "seq" in df.columns:
-        fields.append(F.col("seq").alias("s"))
-    fields.append(F.col(location).alias("l"))
-    return F.struct(*fields)

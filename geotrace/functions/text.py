@@ -1,13 +1,16 @@
-"""Text predicates and repairs used when reading raw dumps."""
+"""Text predicates and repairs used when reading raw dumps.
+
+Patterns end in ``\\z``: ``$`` would also accept a line break at the end.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction and exponent.
 DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-DECIMAL_REGEX = "^" + DECIMAL + "$"
+DECIMAL_REGEX = "^" + DECIMAL + r"\z"
 # A plain integer: optional sign and digits.
-INTEGER_REGEX = r"^[+-]?[0-9]+$"
+INTEGER_REGEX = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -15,7 +15,10 @@ DAY_SECONDS = 86400
 
 # Wall-clock text form used by call records and readable exports.
 DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-DATETIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+
+# Epoch seconds from year 2 to year 9998, which every offset keeps in the calendar.
+CALENDAR_SECONDS = (-62104060800.0, 253370764800.0)
 
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -83,11 +86,11 @@ def day_label(time, tz_offset_hours: float = 8.0, prefix: str = "SET", pattern:
     """Label such as ``SET0501`` for the local calendar day of ``time``.
 
     The time is first rounded to the nearest millisecond, then read as wall
-    time at the given offset.
+    time at the given offset.  Times outside the years 1 to 9998 give null.
     """
-    millis = F.round(_col(time) * F.lit(1000.0)).cast("bigint") + F.lit(
+    millis = F.round(_col(time) * F.lit(1000.0)).try_cast("bigint") + F.lit(
         int(round(tz_offset_hours * HOUR_SECONDS * 1000))
     )
     ntz = F.expr(_NTZ_EPOCH)
     stamp = F.timestamp_add("MILLISECOND", millis, ntz)
-    return F.concat(F.lit(prefix), F.date_format(stamp, pattern))
+    return F.when(_col(time).between(*CALENDAR_SECONDS), F.concat(F.lit(prefix), F.date_format(stamp, pattern)))

@@ -13,7 +13,7 @@ map-side before they shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrace.functions import timecols as tc
@@ -21,23 +21,31 @@ from geotrace.functions.ordering import order_columns
 from geotrace.operators import sequence as sq
 
 
-def transitions(movement: DataFrame, interval: float = 3600, split_seconds: float | str | None = "auto") -> DataFrame:
+def transitions(movement: DataFrame, interval: float = 3600, piece_seconds: float = sq.PIECE_SECONDS) -> DataFrame:
     """``uid, bucket, origin, destination``: one row per location change inside a bucket.
 
-    ``split_seconds`` spreads each (user, bucket) over several tasks, for data
-    where one user's rows in one bucket are too many for one task; ``"auto"``
-    does so only when some (user, bucket) is that large, None never does.
+    Rows are ordered within pieces of ``piece_seconds``, so a user's bucket of any
+    size is spread over several tasks.  Changes from one piece to the next are found
+    among the first and last rows of the pieces alone.
     """
-    rows = movement.withColumn("bucket", tc.index_of(F.col("time"), interval))
-    rows = sq.with_previous(rows, ["uid", "bucket"], order_columns(rows), ["location"], split_seconds)
-    return rows.filter(F.col("prev_location").isNotNull() & (F.col("prev_location") != F.col("location"))).select(
-        "uid", "bucket", F.col("prev_location").alias("origin"), F.col("location").alias("destination")
+    rows = movement.withColumn("bucket", tc.index_of(F.col("time"), interval)).withColumn("_piece", tc.index_of(F.col("time"), piece_seconds))
+    order = order_columns(rows)
+    piece = Window.partitionBy("uid", "bucket", "_piece").orderBy(*order)
+    here = F.struct("location").alias("_here")
+    placed = rows.select("*", here).withColumn("_before", F.lag("_here").over(piece)).withColumn("_after", F.lead("_here").over(piece))
+    ends = placed.filter(F.col("_before").isNull() | F.col("_after").isNull())
+    across = ends.withColumn("_across", F.lag("_here").over(Window.partitionBy("uid", "bucket").orderBy("_piece", *order)))
+    steps = placed.select("uid", "bucket", F.col("_before.location").alias("origin"), F.col("location").alias("destination")).unionByName(
+        across.filter(F.col("_before").isNull()).select(
+            "uid", "bucket", F.col("_across.location").alias("origin"), F.col("location").alias("destination")
+        )
     )
+    return steps.filter(F.col("origin") != F.col("destination"))
 
 
-def flow_counts(movement: DataFrame, interval: float = 3600, split_seconds: float | str | None = "auto") -> DataFrame:
+def flow_counts(movement: DataFrame, interval: float = 3600, piece_seconds: float = sq.PIECE_SECONDS) -> DataFrame:
     """``bucket, origin, destination, n_users, n_trips`` over every edge with a trip."""
-    per_user = transitions(movement, interval, split_seconds).groupBy("bucket", "origin", "destination", "uid").agg(
+    per_user = transitions(movement, interval, piece_seconds).groupBy("bucket", "origin", "destination", "uid").agg(
         F.count(F.lit(1)).alias("trips")
     )
     return per_user.groupBy("bucket", "origin", "destination").agg(
@@ -63,7 +71,7 @@ def flow_report(
     interval: float = 21600,
     min_count: int = 5,
     by: str = "users",
-    split_seconds: float | str | None = "auto",
+    piece_seconds: float = sq.PIECE_SECONDS,
 ) -> DataFrame:
     """Thresholded, sorted flows: the six-hour origin-destination report."""
-    return sort_flows(filter_flows(flow_counts(movement, interval, split_seconds), min_count, by))
+    return sort_flows(filter_flows(flow_counts(movement, interval, piece_seconds), min_count, by))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrace.functions import geo as g
+from geotrace.operators.joins import join_lookup
 
 BOX_LON = (120.0, 120.5)
 BOX_LAT = (30.0, 30.5)
@@ -46,11 +47,17 @@ def _with_user_vector(pos: DataFrame) -> DataFrame:
         pos.withColumn("_sx", F.sum(x * F.col("weight")).over(user))
         .withColumn("_sy", F.sum(y * F.col("weight")).over(user))
         .withColumn("_sz", F.sum(z * F.col("weight")).over(user))
+        .withColumn("_sw", F.sum("weight").over(user))
     )
 
 
-def _midpoint_columns(sx: str, sy: str, sz: str):
-    zero = (F.col(sx) == 0) & (F.col(sy) == 0) & (F.col(sz) == 0)
+# A summed vector shorter than this share of the total weight is rounding error.
+ZERO_SHARE = 1e-12
+
+
+def _midpoint_columns(sx: str, sy: str, sz: str, weight: str):
+    length = F.hypot(F.hypot(F.col(sx), F.col(sy)), F.col(sz))
+    zero = length <= F.abs(F.col(weight)) * ZERO_SHARE
     lat = F.when(~zero, g.vector_lat(sx, sy, sz))
     lon = F.when(~zero, g.vector_lon(sx, sy))
     return lat, lon
@@ -62,9 +69,9 @@ def midpoint_spherical(points: DataFrame) -> DataFrame:
     x, y, z = g.unit_vector("lat", "lon")
     w = F.col("weight") if "weight" in points.columns else F.lit(1.0)
     sums = points.groupBy("uid").agg(
-        F.sum(x * w).alias("_sx"), F.sum(y * w).alias("_sy"), F.sum(z * w).alias("_sz")
+        F.sum(x * w).alias("_sx"), F.sum(y * w).alias("_sy"), F.sum(z * w).alias("_sz"), F.sum(w).alias("_sw")
     )
-    lat, lon = _midpoint_columns("_sx", "_sy", "_sz")
+    lat, lon = _midpoint_columns("_sx", "_sy", "_sz", "_sw")
     return sums.select("uid", lat.alias("lat"), lon.alias("lon"))
 
 
@@ -96,7 +103,7 @@ def radius_of_gyration(points: DataFrame) -> DataFrame:
     summed vector is zero has no midpoint and a null radius.
     """
     pos = _with_user_vector(positions(points))
-    mlat, mlon = _midpoint_columns("_sx", "_sy", "_sz")
+    mlat, mlon = _midpoint_columns("_sx", "_sy", "_sz", "_sw")
     d = g.haversine_m("lat", "lon", "_mlat", "_mlon")
     return (
         pos.withColumn("_mlat", mlat)
@@ -115,7 +122,7 @@ def attach_midpoint(points: DataFrame) -> DataFrame:
     mid = midpoint_spherical(points).filter(F.col("lat").isNotNull()).select(
         "uid", F.col("lat").alias("mid_lat"), F.col("lon").alias("mid_lon")
     )
-    return points.join(mid, "uid", "inner").select(
+    return join_lookup(points, mid, ["uid"], ["lat", "lon"]).select(
         "uid",
         "lat",
         "lon",

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrace.functions import timecols as tc
+from geotrace.operators.joins import USER_PARTS, join_lookup
 
 # Local hours of day that count as night.
 NIGHT_HOURS = [22, 23, 0, 1, 2, 3, 4, 5, 6, 7]
@@ -28,11 +29,6 @@ PEAK_HOUR = 3
 TWO_SIGMA_SQUARED = 32.0
 
 
-def night_rows(movement: DataFrame, tz_offset: int = 8) -> DataFrame:
-    """Rows whose local hour of day is a night hour."""
-    return movement.filter(tc.local_hour_of_day("time", tz_offset).isin(NIGHT_HOURS))
-
-
 def night_visits(movement: DataFrame, tz_offset: int = 8) -> DataFrame:
     """``uid, location, hour, hod``: distinct hours spent at each location at night."""
     return (
@@ -119,7 +115,7 @@ def add_home_states(movement: DataFrame, tz_offset: int = 8, hour: int = PEAK_HO
     de-duplicated against real rows."""
     homes = detect_home(movement, tz_offset)
     real = (
-        movement.join(homes.select("uid"), "uid", "left_semi")
+        join_lookup(movement, homes.select("uid").dropna(), ["uid"], ["time"], "left_semi", USER_PARTS)
         .select("uid", "time", "location")
         .withColumn("anchor", F.lit(False))
     )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+# Parts of one user's rows where a user table is looked up.
+USER_PARTS = 8
 
 
 def join_lookup(

@@ -8,11 +8,14 @@ final filters are semi-joins against one row per passing user or user-day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrace.functions import timecols as tc
 from geotrace.operators import home as hm
+from geotrace.operators.joins import USER_PARTS, join_lookup
 
 
 def daily_activity(movement: DataFrame, slot: float = tc.SLOT_SECONDS) -> DataFrame:
@@ -104,9 +107,15 @@ def _passing(stats: DataFrame, min_days, min_locations, min_daily_obs, min_daily
     return stats.filter(cond).select("uid")
 
 
+def rows_of_users(rows: DataFrame, users: DataFrame, keys: Sequence[str] = ("uid",)) -> DataFrame:
+    """The rows whose ``keys`` are in ``users``; null ids match nothing.  Each
+    user's rows are spread over several tasks by their time."""
+    return join_lookup(rows, users.dropna(subset=list(keys)), list(keys), ["time"], "left_semi", USER_PARTS)
+
+
 def keep_quality_users(movement: DataFrame, **thresholds) -> DataFrame:
     """Every row, unchanged, of users that pass :func:`quality_users`."""
-    return movement.join(quality_users(movement, **thresholds), "uid", "left_semi")
+    return rows_of_users(movement, quality_users(movement, **thresholds))
 
 
 def keep_dense_days(
@@ -120,8 +129,7 @@ def keep_dense_days(
         (F.col("n_slots") >= min_slots) & (F.col("n_obs") >= min_obs)
     ).select("uid", "day")
     return (
-        movement.withColumn("_day", tc.day_of("time"))
-        .join(dense.withColumnRenamed("day", "_day"), ["uid", "_day"], "left_semi")
+        rows_of_users(movement.withColumn("_day", tc.day_of("time")), dense.withColumnRenamed("day", "_day"), ["uid", "_day"])
         .drop("_day")
     )
 
@@ -140,7 +148,7 @@ def keep_full_weeks(movement: DataFrame, min_days: int = 7) -> DataFrame:
         .filter(F.col("_n") >= min_days)
         .select("uid", "_week")
     )
-    return rows.join(full, ["uid", "_week"], "left_semi").drop("_day", "_week")
+    return rows_of_users(rows, full, ["uid", "_week"]).drop("_day", "_week")
 
 
 def dense_day_share(
@@ -184,7 +192,7 @@ def sample_users(
     night_rows = F.when(hod.isin(hm.NIGHT_HOURS), F.col("_n")).otherwise(F.lit(0))
     night = cells.filter(night_rows > 0).select("uid").distinct()
     sampled = passing.join(night, "uid", "left_semi")
-    return movement.join(sampled, "uid", "left_semi")
+    return rows_of_users(movement, sampled)
 
 
 def sampled_profile(sample: DataFrame) -> DataFrame:

@@ -22,10 +22,8 @@ from geotrace.functions import timecols as tc
 
 CHUNK_SECONDS = 3600
 
-# Groups (one user's rows in one slot or bucket) above this many rows make the
-# previous-row scans cut every group into pieces of AUTO_SPLIT_SECONDS.
-HEAVY_GROUP_ROWS = 2_000_000
-AUTO_SPLIT_SECONDS = 60.0
+# Width of the pieces into which one user's rows in one slot or bucket are cut.
+PIECE_SECONDS = 300.0
 
 # A rule deciding whether a row opens a new segment, given the previous row's
 # time and location and this row's; the previous values are never null here.
@@ -106,44 +104,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, on, how).drop(*["_r_" + k for k in keys])
 
 
-def resolve_split(
-    df: DataFrame, keys: Sequence[str], split_seconds, heavy_rows: int | None = None
-) -> float | None:
-    """The piece width for :func:`with_previous`: ``split_seconds`` itself, or for
-    ``"auto"`` a width of ``AUTO_SPLIT_SECONDS`` when some ``keys`` group has
-    more than ``heavy_rows`` rows (default ``HEAVY_GROUP_ROWS``; found with one
-    map-side-combined count),
-    else None (plain windows)."""
-    if split_seconds != "auto":
-        return split_seconds
-    if heavy_rows is None:
-        heavy_rows = HEAVY_GROUP_ROWS
-    heavy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > heavy_rows)
-    return None if heavy.isEmpty() else AUTO_SPLIT_SECONDS
-
-
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     columns: Sequence[str],
-    split_seconds: float | str | None = None,
+    split_seconds: float | None = PIECE_SECONDS,
     time: str = "time",
     prefix: str = "prev_",
 ) -> DataFrame:
     """Adds ``prefix + c`` for each of ``columns``: its value on the previous row
     of the same ``keys`` group in ``order`` (null on the group's first row).
 
-    With ``split_seconds`` unset this is a plain ``lag`` over a window
-    partitioned by ``keys``.  With it set, each group is further cut into
-    ``split_seconds``-wide pieces so that no task holds a whole group; the last
-    row of each piece is handed to the next piece through a summary with one
-    row per piece.  Use it when a single group (one user's rows in one slot or
-    bucket) can be too large for one task; ``"auto"`` decides by
-    :func:`resolve_split`.  ``order`` must start with the time.
+    Each group is cut into ``split_seconds``-wide pieces, so that no task holds a
+    whole group; the last row of each piece is handed to the next piece through a
+    summary with one row per piece.  With ``split_seconds=None`` this is a plain
+    ``lag`` over a window partitioned by ``keys``.  ``order`` must start with the
+    time.
     """
     keys, columns = list(keys), list(columns)
-    split_seconds = resolve_split(df, keys, split_seconds)
     if split_seconds is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         for c in columns:

@@ -39,9 +39,8 @@ def _with_previous_in_slot(movement: DataFrame, slot: float, split_seconds) -> t
     the slot (``_p``); partitioned by (user, slot), or by (user, slot, piece)
     with ``split_seconds``.  Also returns the resolved piece width."""
     rows = movement.withColumn("_slot", tc.index_of("time", slot))
-    split = sq.resolve_split(rows, ["uid", "_slot"], split_seconds)
-    rows = sq.with_previous(rows, ["uid", "_slot"], order_columns(rows), ["location"], split)
-    return rows.withColumnRenamed("prev_location", "_p"), split
+    rows = sq.with_previous(rows, ["uid", "_slot"], order_columns(rows), ["location"], split_seconds)
+    return rows.withColumnRenamed("prev_location", "_p"), split_seconds
 
 
 def _switches(rows: DataFrame, counts: DataFrame, merge_ties: bool) -> DataFrame:
@@ -82,7 +81,7 @@ def oscillating_pairs(
     slot: float = tc.SLOT_SECONDS,
     min_switches: int = 3,
     merge_ties: bool = False,
-    split_seconds: float | str | None = "auto",
+    split_seconds: float | None = sq.PIECE_SECONDS,
 ) -> DataFrame:
     """``uid, slot, minor, major, n``: location pairs a user switches between at
     least ``min_switches`` times inside one slot.
@@ -104,7 +103,7 @@ def oscillating_pairs(
 
 
 def _relabelled(
-    movement: DataFrame, slot: float, min_switches: int, merge_ties: bool, split_seconds="auto"
+    movement: DataFrame, slot: float, min_switches: int, merge_ties: bool, split_seconds: float | None = sq.PIECE_SECONDS
 ) -> tuple[DataFrame, float | None]:
     rows, split = _with_previous_in_slot(movement, slot, split_seconds)
     rules = (
@@ -125,7 +124,7 @@ def smooth_oscillation(
     slot: float = tc.SLOT_SECONDS,
     min_switches: int = 3,
     merge_ties: bool = False,
-    split_seconds: float | str | None = "auto",
+    split_seconds: float | None = sq.PIECE_SECONDS,
 ) -> DataFrame:
     """Relabels, within each slot, the minor location of every oscillating pair
     as its major.  One minor with several majors takes the pair with the most
@@ -143,7 +142,7 @@ def smooth_oscillation(
 
 
 def drop_repeats_in_slot(
-    movement: DataFrame, slot: float = tc.SLOT_SECONDS, split_seconds: float | str | None = "auto"
+    movement: DataFrame, slot: float = tc.SLOT_SECONDS, split_seconds: float | None = sq.PIECE_SECONDS
 ) -> DataFrame:
     """Keeps the first row of each same-location run, restarting in every slot."""
     rows = movement.withColumn("_slot", tc.index_of("time", slot))
@@ -156,7 +155,7 @@ def smooth_and_drop_repeats(
     slot: float = tc.SLOT_SECONDS,
     min_switches: int = 3,
     merge_ties: bool = False,
-    split_seconds: float | str | None = "auto",
+    split_seconds: float | None = sq.PIECE_SECONDS,
 ) -> DataFrame:
     """Ping-pong relabelling followed by in-slot repeat removal on the new labels.
 

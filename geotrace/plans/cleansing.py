@@ -20,6 +20,7 @@ from geotrace.operators import logs as lg
 from geotrace.operators import pseudonyms as ps
 from geotrace.operators import quality as qa
 from geotrace.operators import trajectory as tj
+from geotrace.operators.sequence import PIECE_SECONDS
 from geotrace.session import materialize
 from geotrace.sources import readers as rd
 
@@ -42,7 +43,7 @@ def cleanse(
     min_switches: int = 3,
     merge_ties: bool = False,
     checkpoint: bool = True,
-    split_seconds: float | str | None = "auto",
+    split_seconds: float | None = PIECE_SECONDS,
 ) -> DataFrame:
     """``uid, time, location, anchor``: cleansed trajectories of quality users.
 
@@ -162,12 +163,10 @@ def lines_by_day(
     """``day, value``: raw lines labelled ``SET<MMdd>`` by their local request day.
 
     Only the first field (the request time) is checked; lines without a
-    readable time come back as ``rejected``.
+    readable time, or with one outside the calendar, come back as ``rejected``.
     """
     first = F.substring_index(F.col("value"), "\t", 1)
-    ok = F.coalesce(tx.is_decimal(first), F.lit(False))
-    labelled = rd.count_rejected(lines.withColumn("_ok", ok), "_ok", observation)
-    rows = labelled.filter("_ok").select(
-        tc.day_label(first.try_cast("double"), tz_offset_hours, pattern=pattern).alias("day"), "value"
-    )
+    day = F.when(tx.is_decimal(first), tc.day_label(first.try_cast("double"), tz_offset_hours, pattern=pattern))
+    labelled = rd.count_rejected(lines.withColumn("_day", day).withColumn("_ok", F.col("_day").isNotNull()), "_ok", observation)
+    rows = labelled.filter("_ok").select(F.col("_day").alias("day"), "value")
     return rd.Parsed(rows, labelled.filter(~F.col("_ok")).select("value"))

@@ -8,6 +8,7 @@ replaces what is at its path, so reruns are safe.
 
 from __future__ import annotations
 
+import functools
 import logging
 from dataclasses import dataclass
 
@@ -17,7 +18,9 @@ from geotrace.operators import flows as fl
 from geotrace.operators import geo
 from geotrace.operators import profile as pf
 from geotrace.operators import pseudonyms as ps
+from geotrace.operators import quality as qa
 from geotrace.plans import cleansing as cl
+from geotrace.session import remove_work_tables, work_tables
 from geotrace.sources import readers as rd
 from geotrace.sources import sinks
 
@@ -46,6 +49,21 @@ def _report(output: str, obs: Observation | None, what: str, **extra) -> JobRepo
     return JobReport(output, rejected, rows, extra or None)
 
 
+def _leaving_no_tables(job):
+    """Deletes the intermediate tables a job wrote (they hold real ids) when it ends
+    or fails."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> JobReport:
+        before = work_tables()
+        try:
+            return job(rows, *args, **kwargs)
+        finally:
+            remove_work_tables(rows.sparkSession, [t for t in work_tables() if t not in before])
+
+    return run
+
+
 def count_logs(lines: DataFrame) -> int:
     """Counts every line, blank and malformed ones included, and prints ``Total logs: n``."""
     n = pf.count_lines(lines).collect()[0].n_lines
@@ -110,6 +128,7 @@ def profile_logs(logs: DataFrame, out: str, approximate: bool = False) -> JobRep
     return JobReport(out)
 
 
+@_leaving_no_tables
 def tidy_web_logs(lines: DataFrame, out: str, salt: str) -> JobReport:
     """Writes sorted ``uid,time,location`` lines of cleansed, pseudonymised users,
     and the ``code,bs,lon,lat`` dictionary at ``out + ".bm"``."""
@@ -121,6 +140,7 @@ def tidy_web_logs(lines: DataFrame, out: str, salt: str) -> JobReport:
     return report
 
 
+@_leaving_no_tables
 def city_workflow(lines: DataFrame, out: str, salt: str) -> JobReport:
     """Box filter, then :func:`tidy_web_logs`, in one plan."""
     obs = Observation("city_workflow")
@@ -131,6 +151,7 @@ def city_workflow(lines: DataFrame, out: str, salt: str) -> JobReport:
     return report
 
 
+@_leaving_no_tables
 def tidy_call_records(records: DataFrame, out: str) -> JobReport:
     """Writes sorted cleansed ``uid,time,location`` lines with home anchors."""
     obs = Observation("tidy_call_records")
@@ -139,6 +160,12 @@ def tidy_call_records(records: DataFrame, out: str) -> JobReport:
     return _report(out, obs, "unreadable call records")
 
 
+def sample_users(movement: DataFrame, out: str) -> JobReport:
+    """Writes the rows of well-observed users as sorted ``uid,time,location`` lines."""
+    sinks.write_movement(cl.sort_movement(qa.sample_users(movement)), out)
+    return JobReport(out)
+
+
 def export_movement(movement: DataFrame, out: str) -> JobReport:
     """Writes movement as ``uid,time,location`` lines sorted by user text, time, location."""
     sinks.write_movement(cl.sort_movement(movement), out)

@@ -27,7 +27,7 @@ _TIME, _BS, _IMSI, _LON, _LAT = 0, 2, 3, 25, 26
 # first (time) and the 26th and 27th (longitude, latitude) are decimal numbers.
 # One anchored pattern decides it without splitting the line.
 WELL_FORMED_LINE_REGEX = (
-    "(?s)^" + tx.DECIMAL + "\t(?:[^\t]*\t){24}" + tx.DECIMAL + "\t" + tx.DECIMAL + "(?:\t.*)?$"
+    "(?s)^" + tx.DECIMAL + "\t(?:[^\t]*\t){24}" + tx.DECIMAL + "\t" + tx.DECIMAL + r"(?:\t.*)?\z"
 )
 
 
@@ -38,11 +38,6 @@ class Parsed(NamedTuple):
     rejected: DataFrame
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table (file or folder)."""
-    return spark.read.parquet(path)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a text file, folder or glob as one ``value`` row, blank lines included."""
     return spark.read.text(path)

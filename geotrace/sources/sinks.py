@@ -58,9 +58,10 @@ def write_dictionary(dictionary: DataFrame, path: str) -> None:
 
 
 def write_flows(flows: DataFrame, path: str) -> None:
-    """``bucket,origin,destination,n_users,n_trips`` lines, in the DataFrame's order."""
+    """``bucket,origin,destination,n_users,n_trips`` lines, in the DataFrame's order.
+    A location that holds a comma or a quote is quoted, with inner quotes doubled."""
     flows.select("bucket", "origin", "destination", "n_users", "n_trips").write.mode("overwrite").csv(
-        path, header=False, quote="", escape=""
+        path, header=False, escape='"'
     )
 
 

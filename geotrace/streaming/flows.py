@@ -86,7 +86,7 @@ def start_flow_counts(
 
 def read_flow_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current result table: ``bucket, origin, destination, n_users, n_trips``."""
-    return spark.read.parquet(f"{state_dir}/{_EDGES}").select(
+    return spark.read.schema(schemas.FLOW_SCHEMA).parquet(f"{state_dir}/{_EDGES}").select(
         F.col("bucket").cast("bigint"), "origin", "destination", "n_users", "n_trips"
     )
 

@@ -43,11 +43,13 @@ def test_projection_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<ttime:double,bs:bigint,imsi:string,lon:double,lat:double>" in plan
 
 
-def test_flow_counts_shuffle_twice(spark, sf001):
+def test_flow_counts_shuffle_all_rows_once_and_join_none(spark, sf001):
     df = movement_reports.flow_counts_hourly(spark, sf001)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(df)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 4, plan  # all rows; ends of pieces; trips per user; trips per edge
+    assert sum("_piece" in line.split("]")[0].split("ENSURE")[0] for line in shuffles) == 1 and "Join" not in plan, plan

@@ -150,7 +150,7 @@ def test_anchored_windows_match_brute_force(spark, rows, seed):
 def test_flows_match_brute_force(spark, rows, seed):
     got = bag(fl.flow_counts(frame(spark, rows, seed), 1800), "bucket", "origin", "destination", "n_users", "n_trips")
     assert got == brute_flows(rows, 1800)
-    split = fl.flow_counts(frame(spark, rows, seed), 1800, split_seconds=120)
+    split = fl.flow_counts(frame(spark, rows, seed), 1800, piece_seconds=120)
     assert bag(split, "bucket", "origin", "destination", "n_users", "n_trips") == got
     assert all(n_users <= n_trips for _, _, _, n_users, n_trips in got)
 
@@ -167,16 +167,7 @@ def test_slot_repeats_and_smoothing_match_brute_force(spark, rows, seed):
 
 @SETTINGS
 @given(rows=rows_strategy, seed=st.integers(0, 100))
-def test_automatic_split_for_heavy_groups(spark, rows, seed):
-    from geotrace.operators import sequence as sq
-
-    before = sq.HEAVY_GROUP_ROWS
-    sq.HEAVY_GROUP_ROWS = 3  # any group above three rows counts as heavy here
-    try:
-        df = frame(spark, rows, seed)
-        flows = bag(fl.flow_counts(df, 1800), "bucket", "origin", "destination", "n_users", "n_trips")
-        smoothed = bag(tj.smooth_and_drop_repeats(df), "uid", "time", "location")
-    finally:
-        sq.HEAVY_GROUP_ROWS = before
-    assert flows == brute_flows(rows, 1800)
-    assert smoothed == brute_smooth(rows)
+def test_whole_slots_match_brute_force(spark, rows, seed):
+    df = frame(spark, rows, seed)
+    assert bag(tj.drop_repeats_in_slot(df, 1800, split_seconds=None), "uid", "time", "location") == brute_slot_repeats(rows, 1800)
+    assert bag(tj.smooth_and_drop_repeats(df, split_seconds=None), "uid", "time", "location") == brute_smooth(rows)
