@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geotrace.operators import flows as fl
 from geotrace.operators import home as hm
+from geotrace.operators import presence as pr
 from geotrace.operators import pseudonyms as ps
 from geotrace.operators import quality as qa
 from geotrace.operators import timeops
@@ -382,6 +383,18 @@ FROM st GROUP BY location
 """
 
 
+def hourly_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users at each location in each hour, hours inside a stay without rows included."""
+    return pr.hourly_presence(tj.stays(_movement(spark, data_dir), 21600))
+
+
+HOURLY_PRESENCE_SQL = _STAYS_SQL + """
+SELECT location, hour, count(DISTINCT uid) AS n_users
+FROM (SELECT uid, location, unnest(range(floor(start_time / 3600)::BIGINT, floor(end_time / 3600)::BIGINT + 1)) AS hour FROM st)
+GROUP BY location, hour
+"""
+
+
 # ------------------------------------------------------------------------ home
 
 _NIGHT_SQL = """
@@ -455,6 +468,23 @@ def homes_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOMES_PER_LOCATION_SQL = _NIGHT + "SELECT home AS location, count(*) AS n_users FROM homes GROUP BY home"
 
+
+def commuting_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by their home and the place of their weekday working hours (UTC+8)."""
+    return pr.commuting_matrix(_movement(spark, data_dir), TZ_OFFSET)
+
+
+COMMUTING_MATRIX_SQL = _NIGHT + """, worked AS (
+  SELECT uid, location, count(DISTINCT floor(time / 3600)) AS n_hours FROM movement
+  WHERE (floor(time / 3600)::BIGINT + 8) % 24 BETWEEN 9 AND 16 AND (floor((floor(time / 3600) + 8) / 24)::BIGINT + 3) % 7 <= 4
+  GROUP BY uid, location
+), works AS (
+  SELECT uid, location AS work FROM worked
+  QUALIFY row_number() OVER (PARTITION BY uid ORDER BY n_hours DESC, location) = 1
+)
+SELECT home, work, count(*) AS n_users FROM homes JOIN works USING (uid) GROUP BY home, work
+"""
+
 _ANCHORS_SQL = _NIGHT + """
 , days AS (
   SELECT DISTINCT uid, floor((floor(time / 3600) + 8) / 24)::BIGINT AS d FROM movement
