@@ -27,8 +27,8 @@ def features(page: list[Block]) -> np.ndarray:
         for word in block.path:
             row[zlib.crc32(word.encode()) % PATH_SIZE] = 1
         words = block.text.lower().split()
-        for word in words:
-            row[PATH_SIZE + zlib.crc32(word.strip(".,:;!?()").encode()) % WORD_SIZE] += 1 / np.sqrt(len(words))
+        hashed = [zlib.crc32(word.strip(".,:;!?()").encode()) % WORD_SIZE for word in words]
+        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(hashed, minlength=WORD_SIZE) / np.sqrt(len(words))
         n = len(block.text)
         row[-5:] = (
             np.log1p(len(words)) / 5, min(1.0, block.linked / max(1, n)), block.text[-1] in ".!?:\"'»”",
