@@ -47,43 +47,101 @@ def segments(
     """
     keys = list(keys)
     t, loc = F.col(time), F.col(location)
-    rows = df.withColumn("_chunk", tc.index_of(t, chunk_seconds))
+    rows = _numbered_in_chunks(df, keys, order, opens, t, loc, chunk_seconds)
+    place = F.struct(t.alias("t"), loc.alias("l"))
+    summary = _chunk_offsets(
+        rows.groupBy(*keys, "_chunk").agg(
+            F.min_by(place, "_pos").alias("_head"), F.max_by(place, "_pos").alias("_tail"), F.max("_icum").alias("_nib")
+        ),
+        keys,
+        opens,
+    )
+    first = F.col("_pos") == 1
+    return (
+        null_safe_join(rows, summary, [*keys, "_chunk"])
+        .withColumn("prev_time", F.when(first, F.col("_prev.t")).otherwise(F.col("_pt")))
+        .withColumn("prev_location", F.when(first, F.col("_prev.l")).otherwise(F.col("_pl")))
+        .withColumn("segment", (F.col("_off") + F.col("_hb") + F.col("_icum")).cast("bigint"))
+        .withColumn("last_segment", F.col("_last").cast("bigint"))
+        .drop("_chunk", "_pos", "_pt", "_pl", "_icum", "_prev", "_hb", "_off", "_last")
+    )
+
+
+def runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    opens: BreakRule,
+    time: str = "time",
+    location: str = "location",
+    chunk_seconds: float = CHUNK_SECONDS,
+) -> DataFrame:
+    """The segments of :func:`segments`, cut at chunk edges: one row per key, chunk
+    and segment, with ``head`` and ``tail`` (``t``, ``l``: time and location of its
+    first and last row), ``segment`` and ``last_segment``.
+
+    Rows are reduced to runs inside their chunk, so they are shuffled once and
+    only the runs meet the summary of the chunks.
+    """
+    keys = list(keys)
+    t, loc = F.col(time), F.col(location)
+    place = F.struct(t.alias("t"), loc.alias("l"))
+    found = (
+        _numbered_in_chunks(df, keys, order, opens, t, loc, chunk_seconds)
+        .groupBy(*keys, "_chunk", "_icum")
+        .agg(F.min_by(place, "_pos").alias("head"), F.max_by(place, "_pos").alias("tail"))
+    )
+    summary = _chunk_offsets(
+        found.groupBy(*keys, "_chunk").agg(
+            F.min_by("head", "_icum").alias("_head"), F.max_by("tail", "_icum").alias("_tail"), F.max("_icum").alias("_nib")
+        ),
+        keys,
+        opens,
+    )
+    return null_safe_join(found, summary, [*keys, "_chunk"]).select(
+        *keys,
+        "head",
+        "tail",
+        (F.col("_off") + F.col("_hb") + F.col("_icum")).cast("bigint").alias("segment"),
+        F.col("_last").cast("bigint").alias("last_segment"),
+    )
+
+
+def _numbered_in_chunks(
+    df: DataFrame, keys: list[str], order: Sequence[Column], opens: BreakRule, t: Column, loc: Column, chunk_seconds: float
+) -> DataFrame:
+    """Adds each row's ``_chunk``, its place there (``_pos``), the previous row there
+    (``_pt``, ``_pl``) and how many segments opened there after its first row (``_icum``)."""
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
-        rows.withColumn("_pos", F.row_number().over(w))
+        df.withColumn("_chunk", tc.index_of(t, chunk_seconds))
+        .withColumn("_pos", F.row_number().over(w))
         .withColumn("_pt", F.lag(t).over(w))
         .withColumn("_pl", F.lag(loc).over(w))
     )
-    rows = rows.withColumn(
-        "_ib", F.when(F.col("_pos") > 1, opens(F.col("_pt"), F.col("_pl"), t, loc).cast("int")).otherwise(F.lit(0))
-    ).withColumn("_icum", F.sum("_ib").over(running))
-    summary = rows.groupBy(*keys, "_chunk").agg(
-        F.min_by(F.struct(t.alias("t"), loc.alias("l")), F.col("_pos")).alias("_head"),
-        F.max_by(F.struct(t.alias("t"), loc.alias("l")), F.col("_pos")).alias("_tail"),
-        F.sum("_ib").alias("_nib"),
-    )
+    opened = F.when((F.col("_pos") > 1) & opens(F.col("_pt"), F.col("_pl"), t, loc), 1).otherwise(0)
+    return rows.withColumn("_ib", opened).withColumn("_icum", F.sum("_ib").over(running)).drop("_ib")
+
+
+def _chunk_offsets(summary: DataFrame, keys: list[str], opens: BreakRule) -> DataFrame:
+    """For each chunk (with its ``_head``, ``_tail`` and number ``_nib`` of segments
+    opened after its first row): the last row before it (``_prev``), whether its first
+    row opens a segment (``_hb``), the segments opened before it (``_off``) and the
+    key's number of segments (``_last``)."""
     wk = Window.partitionBy(*keys).orderBy("_chunk")
     summary = summary.withColumn("_prev", F.lag("_tail").over(wk))
     head_opens = F.when(F.col("_prev").isNull(), F.lit(1)).otherwise(
         opens(F.col("_prev.t"), F.col("_prev.l"), F.col("_head.t"), F.col("_head.l")).cast("int")
     )
-    summary = (
-        summary.withColumn("_hb", head_opens)
+    return (
+        summary.withColumn("_hb", F.coalesce(head_opens, F.lit(0)))
         .withColumn(
             "_off",
             F.coalesce(F.sum(F.col("_nib") + F.col("_hb")).over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
         .withColumn("_last", F.sum(F.col("_nib") + F.col("_hb")).over(Window.partitionBy(*keys)))
-    )
-    first = F.col("_pos") == 1
-    return (
-        null_safe_join(rows, summary.select(*keys, "_chunk", "_prev", "_hb", "_off", "_last"), [*keys, "_chunk"])
-        .withColumn("prev_time", F.when(first, F.col("_prev.t")).otherwise(F.col("_pt")))
-        .withColumn("prev_location", F.when(first, F.col("_prev.l")).otherwise(F.col("_pl")))
-        .withColumn("segment", (F.col("_off") + F.col("_hb") + F.col("_icum")).cast("bigint"))
-        .withColumn("last_segment", F.col("_last").cast("bigint"))
-        .drop("_chunk", "_pos", "_pt", "_pl", "_ib", "_icum", "_prev", "_hb", "_off", "_last")
+        .select(*keys, "_chunk", "_prev", "_hb", "_off", "_last")
     )
 
 

@@ -183,11 +183,11 @@ def stays(movement: DataFrame, gap: float = 21600, keep_last: bool = True, chunk
     def opens(pt, pl, t, loc):
         return (pl != loc) | (t - pt >= F.lit(float(gap)))
 
-    rows = sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds)
+    runs = sq.runs(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds)
     if not keep_last:
-        rows = rows.filter(F.col("segment") < F.col("last_segment"))
-    out = rows.groupBy("uid", "segment").agg(
-        F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.first("location").alias("location")
+        runs = runs.filter(F.col("segment") < F.col("last_segment"))
+    out = runs.groupBy("uid", "segment").agg(
+        F.min("head.t").alias("start_time"), F.max("tail.t").alias("end_time"), F.min_by("head.l", "head.t").alias("location")
     )
     return out.select("uid", "start_time", "end_time", "location")
 
