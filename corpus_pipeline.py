@@ -14,15 +14,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from geotrace.llm import exact_copies, fertility, mixing, near_copies, packing
+from geotrace.llm.tables import materialize, release_shuffles
 from geotrace.plans.tables import load
-from geotrace.session import materialize, remove_work_tables, work_tables
-
+from geotrace.session import remove_work_tables, work_tables
 
 _finished: list[str] = []
 
 
 def _stage(operator: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
     remove_work_tables(docs.sparkSession, _finished, docs)
+    release_shuffles(docs.sparkSession)
     before = work_tables()
     result = operator(docs)
     _finished[:] = [t for t in work_tables() if t in _finished or t not in before]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize, tidy
+from geotrace.llm.tables import materialize
+from geotrace.session import tidy
 
 
 @tidy

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize, tidy
+from geotrace.llm.tables import materialize
+from geotrace.session import tidy
 
 PROBES = 2
 SLOTS_PER_ROW = 16

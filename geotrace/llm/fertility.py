@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrace.llm.text import byte_bpe, frugal, piece_bpe, slices, vocabulary
-from geotrace.session import materialize
+from geotrace.llm.tables import materialize
 
 # First bytes of UTF-8 characters by script.
 SCRIPT_BYTES = {

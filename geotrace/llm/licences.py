@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrace.session import materialize, tidy
+from geotrace.llm.tables import materialize
+from geotrace.session import tidy
 
 # Words: runs of digits, letters and characters beyond ASCII.
 LICENCE_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"

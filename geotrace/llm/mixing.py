@@ -12,7 +12,8 @@ from pyspark.sql.functions import arrow_udf
 
 from geotrace.llm.text import WORD
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize, tidy
+from geotrace.llm.tables import materialize
+from geotrace.session import tidy
 
 SEED = 20240501
 

@@ -22,7 +22,8 @@ from pyspark.sql.functions import arrow_udf
 
 from geotrace.llm.components import components
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize, tidy
+from geotrace.llm.tables import materialize
+from geotrace.session import tidy
 
 MAX_BITS = 4
 SEGMENTS = MAX_BITS + 1

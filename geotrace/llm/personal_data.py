@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrace.operators.joins import join_lookup
-from geotrace.session import materialize, tidy
+from geotrace.llm.tables import materialize
+from geotrace.session import tidy
 
 # Formats by kind.  Possessive quantifiers and \G (the end of the match before)
 # keep the search linear in long runs of letters or digits; what is found equals
