@@ -15,6 +15,7 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ SYMBOLS = list(b"#*$%&|<>")
 
 MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-FIELDS = ", ".join([*(f"{c} long" for c in COUNTS), "script string", "n_pieces long", *(f"{m} double" for m in MEASURES)])
+FIELDS = ", ".join([*(f"{c} long" for c in COUNTS), "text_hash long", "script string", "n_pieces long", *(f"{m} double" for m in MEASURES)])
 
 
 def repeated_words(words: np.ndarray, width: int = 5) -> int:
@@ -116,7 +117,7 @@ class WordTable:
 
 
 def _describe(texts: list[bytes], table: WordTable) -> Iterator[tuple]:
-    """Counts, script and measures of each text."""
+    """Counts, hash, script and measures of each text."""
     for text, words in zip(texts, table.add(texts)):
         seen = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
         chars = len(text) - int(seen[0x80:0xC0].sum()) - int(seen[SPACES].sum())
@@ -124,7 +125,7 @@ def _describe(texts: list[bytes], table: WordTable) -> Iterator[tuple]:
         letters = seen @ SCRIPTS
         script = list(SCRIPT_BYTES)[int(letters.argmax())] if letters.any() else "none"
         counts = (len(words), chars, int(seen[SYMBOLS].sum()), len(lines) - len(set(lines)), repeated_words(words))
-        yield (*counts, script, *table.measures(words, chars))
+        yield (*counts, xxhash.xxh64_intdigest(text) - (1 << 63), script, *table.measures(words, chars))
 
 
 def measure(docs: DataFrame, keep: list[str], folder: str | None = None) -> DataFrame:
@@ -134,8 +135,8 @@ def measure(docs: DataFrame, keep: list[str], folder: str | None = None) -> Data
     alone = "text" not in keep
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), *["text"] * alone)
     schema = f"row {rows.schema['row'].dataType.simpleString()}, {FIELDS}"
-    kinds = [pa.int64()] * len(COUNTS) + [pa.string(), pa.int64()] + [pa.float64()] * len(MEASURES)
-    names = ["row", *COUNTS, "script", "n_pieces", *MEASURES]
+    kinds = [pa.int64()] * (len(COUNTS) + 1) + [pa.string(), pa.int64()] + [pa.float64()] * len(MEASURES)
+    names = ["row", *COUNTS, "text_hash", "script", "n_pieces", *MEASURES]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(piece_bpe(model), byte_bpe(ranks).encode_ordinary)
@@ -155,10 +156,11 @@ def judge(measured: DataFrame, min_words: int = 10, max_repeats: int = 20, fence
     percent of the words in repeated five-word windows.  Other documents are
     rejected when a measure lies outside the band of their script and length class
     (powers of two of the word count).  A band reaches ``fence`` quartile
-    distances beyond the quartiles of all documents there that pass the base rules,
-    at least 5% of the median, plus what chance moves in a text of that many tokens.
+    distances beyond the quartiles of all texts there that pass the base rules, at
+    least 5% of the median, plus what chance moves in a text of that many tokens.
 
-    Bands come from every document.  There are at most ten scripts times 63 length
+    Bands come from every text, and each text counts once however many copies it
+    has, so that copies can't narrow a band to themselves.  There are at most ten scripts times 63 length
     classes of them, which is why they may be broadcast.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeats * F.col("n_words"))
@@ -167,6 +169,8 @@ def judge(measured: DataFrame, min_words: int = 10, max_repeats: int = 20, fence
     points = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     bands = (
         marked.where(~F.col("base_failed"))
+        .select("script", "size_class", "text_hash", *MEASURES)
+        .distinct()
         .groupBy("script", "size_class")
         .agg(*[F.percentile_approx(m, points, 1000).alias(f"{m}_q") for m in MEASURES])
     )
@@ -178,7 +182,7 @@ def judge(measured: DataFrame, min_words: int = 10, max_repeats: int = 20, fence
         reach = F.greatest(fence * (high - low), 0.05 * mid) + chance
         inside = inside & F.col(m).between(low - reach, high + reach)
     kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(False))
-    return judged.withColumn("kept", kept).drop("size_class", *[f"{m}_q" for m in MEASURES])
+    return judged.withColumn("kept", kept).drop("size_class", "text_hash", *[f"{m}_q" for m in MEASURES])
 
 
 def rate(docs: DataFrame, keep: list[str], folder: str | None = None) -> DataFrame:
