@@ -31,9 +31,9 @@ KINDS = list(FORMATS)
 # them allowed, that stand alone, with up to three letters before.
 OTHER = r"(?<![\w.@+-])[A-Za-z]{0,3}+[0-9](?:-?[0-9]){4,}+(?![\w@]|[.-]\w)"
 
-ROUNDS = 3
 MIN_SEEDS = 3
 CONFIDENT = 0.5
+SETTLED = 1e-6
 
 
 def _hits(text: Column, kind: str, pattern: str, needs: str) -> Column:
@@ -105,7 +105,10 @@ def score_strings(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     after it.  Its confidence is the summed score of the strings after it over all
     its occurrences in the corpus, so common words get next to none.  A string
     scores as its best pattern; known identifiers score 1.  Scores are passed to and
-    fro ``ROUNDS`` times on the table of (pattern, string) pairs.
+    fro on the table of (pattern, string) pairs until no confidence changes by more
+    than ``SETTLED``.  Strings that score as the very pattern are solved for, not
+    passed round: c = (known + others + own * c) / n gives c = (known + others) /
+    (n - own).  So a pattern that few known identifiers follow settles as fast as any.
     """
     pairs = materialize(candidates.where("kind IS NOT NULL AND cue <> ''").groupBy("cue", "hit", "kind").count(), "pairs")
     seeds = pairs.where("kind <> 'other'").groupBy("cue").agg(F.count_distinct("hit").alias("n"), F.mode("kind", True).alias("cue_kind"))
@@ -113,16 +116,26 @@ def score_strings(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("cue"))
     often = materialize(words.join(patterns, "cue", "left_semi").groupBy("cue").agg(F.count("*").alias("n_cue")), "often")
     edges = materialize(join_lookup(pairs, patterns.join(often, "cue"), ["cue"], ["hit"]), "edges")
-    known = F.when(F.col("kind") != "other", 1.0).otherwise(0.0)
-    scored = edges.withColumn("score", known)
-    for _ in range(ROUNDS):
-        confidence = scored.groupBy("cue").agg((F.sum(F.col("score") * F.col("count")) / F.max("n_cue")).alias("confidence"))
-        judged = join_lookup(edges.where("kind = 'other'"), confidence, ["cue"], ["hit"])
-        strings = materialize(judged.groupBy("hit").agg(F.max("confidence").alias("found"), F.max_by("cue_kind", "confidence").alias("as_kind")), "strings")
-        scored = join_lookup(edges, strings.select("hit", "found"), ["hit"], ["cue"], "left").withColumn(
-            "score", F.when(F.col("kind") == "other", F.coalesce("found", F.lit(0.0))).otherwise(1.0)
-        ).drop("found")
-    return strings.where(F.col("found") >= CONFIDENT).select("hit", F.col("as_kind").alias("new_kind"))
+    known = F.coalesce(F.sum(F.when(F.col("kind") != "other", F.col("count"))), F.lit(0))
+    totals = edges.groupBy("cue").agg(F.first("cue_kind").alias("cue_kind"), F.first("n_cue").alias("n_cue"), known.alias("known"))
+    confidences = materialize(totals.withColumn("confidence", F.least(F.col("known") / F.col("n_cue"), F.lit(1.0))), "confidences")
+    others = edges.where("kind = 'other'").select("cue", "hit", "count")
+    change = 1.0
+    while change > SETTLED:
+        judged = join_lookup(others, confidences.select("cue", "cue_kind", "confidence"), ["cue"], ["hit"])
+        best = F.max(F.struct("confidence", "cue", "cue_kind")).alias("best")
+        strings = materialize(judged.groupBy("hit").agg(best), "strings")
+        is_own = F.col("best.cue") == F.col("cue")
+        passed = join_lookup(others, strings, ["hit"], ["cue"]).groupBy("cue").agg(
+            F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("own"),
+            F.sum(F.when(is_own, 0.0).otherwise(F.col("count") * F.col("best.confidence"))).alias("passed"),
+        )
+        earlier = confidences.select("cue", "cue_kind", "n_cue", "known", F.col("confidence").alias("before"))
+        sure = F.col("known") + F.coalesce("passed", F.lit(0.0))
+        settled = sure / F.greatest(F.col("n_cue") - F.coalesce("own", F.lit(0)), sure)
+        confidences = materialize(earlier.join(passed, "cue", "left").withColumn("confidence", settled).drop("own", "passed"), "confidences")
+        change = confidences.agg(F.max(F.abs(F.col("confidence") - F.col("before")))).first()[0] or 0.0
+    return strings.where(F.col("best.confidence") >= CONFIDENT).select("hit", F.col("best.cue_kind").alias("new_kind"))
 
 
 @tidy
