@@ -38,16 +38,18 @@ SETTLED = 1e-6
 
 def _hits(text: Column, kind: str, pattern: str, needs: str) -> Column:
     """Array of matches in order, each with the length of the text between it and
-    the match before, and the word before it."""
+    the match before, the word before it, and whether that word is only ``part`` of
+    what stands between white space."""
     found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
     gaps = F.split(text, pattern, -1)
     hits = F.transform(
         F.arrays_zip(found.alias("hit"), F.slice(gaps, 1, F.size(found)).alias("gap")),
-        lambda x: F.struct(
+        lambda x, i: F.struct(
             F.lit(kind).alias("kind"),
             x["hit"].alias("hit"),
             F.length(x["gap"]).alias("gap"),
             F.lower(F.regexp_extract(F.right(x["gap"], F.lit(60)), r"([^\s]{1,40})\s*$", 1)).alias("cue"),
+            (~F.right(F.concat(F.when(i == 0, " ").otherwise(""), x["gap"]), F.lit(61)).rlike(r"\s[^\s]{1,40}\s+$")).alias("part"),
         ),
     )
     return F.when(text.contains(needs) if len(needs) == 1 else text.rlike(needs), hits)
@@ -80,8 +82,9 @@ def _valid(kind: Column, hit: Column) -> Column:
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every match in the texts: ``file`` (a number for the row), ``doc_id``, ``kind``
     (``other`` for number-like strings of no known format), ``first``, ``last`` (code
-    points, end exclusive), ``hit`` and ``cue``, the word before it.  Rows without a
-    match have one row with nulls."""
+    points, end exclusive), ``hit``, ``cue``, the word before it, and ``part``, whether the cue
+    is joined to other text.  Rows without a match have one row with nulls.  Strings
+    that overlap a known identifier have no kind."""
     text = F.col("text")
     files = docs.select(F.monotonically_increasing_id().alias("file"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     searched = [_hits(text, k, p, {"email": "@", "phone": "+"}.get(k, "[0-9]")) for k, p in FORMATS.items()]
@@ -90,12 +93,18 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         files.select("file", "doc_id", F.explode_outer(F.filter(F.array(*searched), lambda found: F.size(found) > 0)).alias("hits"))
         .select("file", "doc_id", F.posexplode_outer("hits").alias("order", "x"))
         .select("file", "doc_id", "order", "x.*")
+        .repartition("file")
     )
     so_far = Window.partitionBy("file", "kind").orderBy("order")
     last = F.sum(F.col("gap") + F.length("hit")).over(so_far)
     placed = hits.withColumn("last", last.cast("long")).withColumn("first", F.col("last") - F.length("hit"))
     kept = placed.withColumn("kind", F.when(_valid(F.col("kind"), F.col("hit")), F.col("kind")))
-    return kept.select("file", "doc_id", "kind", "first", "last", "hit", "cue")
+    known, by_file = F.col("kind") != "other", Window.partitionBy("file")
+    reached = F.max(F.when(known, F.col("last"))).over(by_file.orderBy("first"))
+    ahead = F.min(F.when(known, F.col("first"))).over(by_file.orderBy(F.desc("first")))
+    covered = F.coalesce(~known & ((reached > F.col("first")) | (ahead < F.col("last"))), F.lit(False))
+    marked = kept.withColumn("covered", covered).withColumn("kind", F.when(~F.col("covered"), F.col("kind")))
+    return marked.select("file", "doc_id", "kind", "first", "last", "hit", "cue", "part")
 
 
 def score_strings(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -103,18 +112,21 @@ def score_strings(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 
     A pattern is a word with at least ``MIN_SEEDS`` different known identifiers right
     after it.  Its confidence is the summed score of the strings after it over all
-    its occurrences in the corpus, so common words get next to none.  A string
+    its occurrences in the corpus, so common words get next to none.  It occurs where
+    it stands between white space, and where a string follows it without any ("tel:").  A string
     scores as its best pattern; known identifiers score 1.  Scores are passed to and
     fro on the table of (pattern, string) pairs until no confidence changes by more
     than ``SETTLED``.  Strings that score as the very pattern are solved for, not
     passed round: c = (known + others + own * c) / n gives c = (known + others) /
     (n - own).  So a pattern that few known identifiers follow settles as fast as any.
     """
-    pairs = materialize(candidates.where("kind IS NOT NULL AND cue <> ''").groupBy("cue", "hit", "kind").count(), "pairs")
+    pairs = materialize(candidates.where("kind IS NOT NULL AND cue <> ''").groupBy("cue", "hit", "kind").agg(F.count("*").alias("count"), F.count_if("part").alias("n_part")), "pairs")
     seeds = pairs.where("kind <> 'other'").groupBy("cue").agg(F.count_distinct("hit").alias("n"), F.mode("kind", True).alias("cue_kind"))
     patterns = materialize(seeds.where(F.col("n") >= MIN_SEEDS).select("cue", "cue_kind"), "patterns")
     words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("cue"))
-    often = materialize(words.join(patterns, "cue", "left_semi").groupBy("cue").agg(F.count("*").alias("n_cue")), "often")
+    alone = words.join(patterns, "cue", "left_semi").groupBy("cue").agg(F.count("*").alias("n"))
+    joined = pairs.groupBy("cue").agg(F.sum("n_part").alias("n"))
+    often = materialize(alone.unionByName(joined).groupBy("cue").agg(F.sum("n").alias("n_cue")), "often")
     edges = materialize(join_lookup(pairs, patterns.join(often, "cue"), ["cue"], ["hit"]), "edges")
     known = F.coalesce(F.sum(F.when(F.col("kind") != "other", F.col("count"))), F.lit(0))
     totals = edges.groupBy("cue").agg(F.first("cue_kind").alias("cue_kind"), F.first("n_cue").alias("n_cue"), known.alias("known"))
@@ -153,8 +165,4 @@ def find(docs: DataFrame) -> DataFrame:
     order = F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int").alias("order")
     span = F.struct(order, "first", "last", kind.alias("kind"), (F.col("kind") == "other").alias("learned"))
     spans = learned.groupBy("file", "doc_id").agg(F.array_sort(F.collect_list(F.when(kind.isNotNull(), span))).alias("spans"))
-
-    def covered(s: Column) -> Column:
-        return F.exists("spans", lambda o: ~o["learned"] & (o["first"] < s["last"]) & (s["first"] < o["last"]))
-
-    return spans.select("doc_id", F.filter("spans", lambda s: ~s["learned"] | ~covered(s)).alias("spans"))
+    return spans.select("doc_id", "spans")
