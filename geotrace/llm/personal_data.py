@@ -27,9 +27,16 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(FORMATS)
-# What may be an identifier of another format: five or more digits, dashes between
-# them allowed, that stand alone, with up to three letters before.
-OTHER = r"(?<![\w.@+-])[A-Za-z]{0,3}+[0-9](?:-?[0-9]){4,}+(?![\w@]|[.-]\w)"
+# What may be an identifier of another format: groups of letters and digits, each
+# with a digit, joined by single spaces, dots, dashes or a bracketed group, with five
+# or more digits in all.  Text from a plus sign on is left to the phone format.
+GROUP = "(?=[A-Za-z]*+[0-9])[A-Za-z0-9]++"
+BLOCK = rf"{GROUP}(?:[.-]{GROUP})*+(?![\w@]|[.-]\w)"
+BRACKETED = r"\([0-9]++\)[ .-]?"
+OTHER = (
+    r"(?<![\w.@+-])(?=[+(]{0,2}[A-Za-z]*+[0-9])(?=\+?(?:[A-Za-z ().-]*+[0-9]){5})"
+    rf"\+?(?:{BRACKETED})?{BLOCK}(?:(?:[ .-]?{BRACKETED}| ){BLOCK})*+"
+)
 
 MIN_SEEDS = 3
 CONFIDENT = 0.5
@@ -75,6 +82,7 @@ def _valid(kind: Column, hit: Column) -> Column:
         F.when(kind == "ip", F.forall(parts, lambda p: F.length(F.ltrim(p, F.lit("0"))).between(0, 3) & (F.coalesce(p.try_cast("int"), F.lit(999)) <= 255)))
         .when(kind == "card", F.length(digits).between(13, 19) & _luhn(digits))
         .when(kind == "phone", F.length(digits).between(9, 15))
+        .when(kind == "other", (F.length(digits) >= 5) & ~hit.startswith("+"))
         .otherwise(True)
     )
 
