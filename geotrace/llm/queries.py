@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrace.llm import exact_copies, fertility, licences, main_text, mixing, near_copies, packing, passages, personal_data, secret_spans
+from geotrace.llm import (
+    benchmark_overlap, exact_copies, fertility, licences, main_text, mixing, near_copies, packing, passages, personal_data, secret_spans, whitening,
+)
 from geotrace.plans.tables import load
 
 DOCUMENTS = "documents"
 PAGES = "pages"
+EMBEDDINGS = "embeddings"
+BENCHMARK = "benchmark"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +97,27 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(base, own)), ",").alias("labels"),
         "score",
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding, one row each."""
+    white = whitening.whiten(load(spark, data_dir, EMBEDDINGS))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return white.select("row.vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat benchmark items, and which items."""
+    found = benchmark_overlap.find(load(spark, data_dir, DOCUMENTS), load(spark, data_dir, BENCHMARK))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+        "spans",
+    )
