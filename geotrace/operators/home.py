@@ -29,18 +29,19 @@ PEAK_HOUR = 3
 TWO_SIGMA_SQUARED = 32.0
 
 
+def night_rows(movement: DataFrame, tz_offset: int = 8) -> DataFrame:
+    """``uid, location, hour, hod`` of every row at local night, repeats included."""
+    return movement.select(
+        "uid",
+        "location",
+        tc.hour_of("time").alias("hour"),
+        tc.local_hour_of_day("time", tz_offset).alias("hod"),
+    ).filter(F.col("hod").isin(NIGHT_HOURS))
+
+
 def night_visits(movement: DataFrame, tz_offset: int = 8) -> DataFrame:
     """``uid, location, hour, hod``: distinct hours spent at each location at night."""
-    return (
-        movement.select(
-            "uid",
-            "location",
-            tc.hour_of("time").alias("hour"),
-            tc.local_hour_of_day("time", tz_offset).alias("hod"),
-        )
-        .filter(F.col("hod").isin(NIGHT_HOURS))
-        .distinct()
-    )
+    return night_rows(movement, tz_offset).distinct()
 
 
 def _hour_position(circular: bool):
@@ -52,11 +53,14 @@ def _hour_position(circular: bool):
 
 def location_scores(movement: DataFrame, tz_offset: int = 8, circular: bool = False) -> DataFrame:
     """``uid, location, score, mean_hour``: summed night weight per location."""
+    return _scores(night_visits(movement, tz_offset), circular)
+
+
+def _scores(visits: DataFrame, circular: bool) -> DataFrame:
     h = _hour_position(circular)
     w = F.exp(-F.pow(h - F.lit(PEAK_HOUR), 2) / F.lit(TWO_SIGMA_SQUARED))
     return (
-        night_visits(movement, tz_offset)
-        .select("uid", "location", h.alias("_h"), w.alias("_w"))
+        visits.select("uid", "location", h.alias("_h"), w.alias("_w"))
         .groupBy("uid", "location")
         .agg(F.sum("_w").alias("score"), F.sum(F.col("_h") * F.col("_w")).alias("_hw"))
         .select("uid", "location", "score", (F.col("_hw") / F.col("score")).alias("mean_hour"))
@@ -74,7 +78,12 @@ def night_scores(movement: DataFrame, tz_offset: int = 8, circular: bool = False
 
 def detect_home(movement: DataFrame, tz_offset: int = 8, circular: bool = False) -> DataFrame:
     """``uid, home, prob``: one row per user with at least one night visit."""
-    scores = location_scores(movement, tz_offset, circular)
+    return homes_of_visits(night_visits(movement, tz_offset), circular)
+
+
+def homes_of_visits(visits: DataFrame, circular: bool = False) -> DataFrame:
+    """:func:`detect_home` from distinct night visits (``uid, location, hour, hod``)."""
+    scores = _scores(visits, circular)
     rank = F.struct(-F.round("score", 9), F.col("location"))
     best = F.min_by(F.struct(F.col("location").alias("home"), F.col("score").alias("score")), rank)
     return (

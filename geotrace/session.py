@@ -44,6 +44,23 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    fs, place = _file_system(spark, path)
+    return fs.exists(place)
+
+
+def delete_folder(spark: SparkSession, path: str) -> bool:
+    """Deletes a folder, which the caller must have made itself in this run."""
+    fs, place = _file_system(spark, path)
+    return fs.exists(place) and fs.delete(place, True)
+
+
 def remove_work_tables(spark: SparkSession, among: list[str] | None = None, unless_read_by=None) -> int:
     """Deletes work folders this process created (intermediate tables and stream
     outputs) and returns how many it removed.
@@ -53,16 +70,10 @@ def remove_work_tables(spark: SparkSession, among: list[str] | None = None, unle
     them is still needed.
     """
     read = {part for f in unless_read_by.inputFiles() for part in f.split("/")} if unless_read_by is not None else set()
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
     for created in [c for c in _CREATED if (among is None or c in among) and c.rsplit("/", 1)[-1] not in read]:
         _CREATED.remove(created)
-        path = jvm.org.apache.hadoop.fs.Path(created)
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
-            removed += 1
+        removed += delete_folder(spark, created)
     return removed
 
 

@@ -3,15 +3,14 @@
 Pairing consecutive rows needs every row of a (user, bucket) group in order,
 and rows may arrive late, after later buckets.  Each micro-batch therefore
 
-1. appends its rows to a row store partitioned by bucket group (``part``,
-   24 buckets by default) and batch id, overwriting only its own partitions,
-   so a replayed batch replaces itself;
-2. recomputes the flow counts of the bucket groups the batch touched from
-   all stored rows of those groups (partition pruning reads only those); and
-3. overwrites exactly those groups' partitions of the result table.
-
-Every step is idempotent per batch id, and the stream's checkpoint records
-which batches committed, so a restart neither loses nor double-counts rows.
+1. adds its rows to a store cut into groups of buckets (``part``, 24 buckets
+   by default);
+2. counts the flows of the parts it touched anew from all their rows; and
+3. publishes the new counts in place of the old ones of these parts.
+
+Once a part has many small folders of rows they are merged into one.  Readers
+see each batch as a whole (see :mod:`geotrace.streaming.published`), and a batch
+that is repeated after a stop neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -25,39 +24,35 @@ from geotrace.functions import timecols as tc
 from geotrace.operators import flows as fl
 from geotrace.plans.tables import MOVEMENT, table_path
 from geotrace.session import file_source_path, new_run_dir
+from geotrace.streaming.published import Published
 
-_ROW_STORE = "rows"
-_EDGES = "edges"
-
-
-def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+# Parts of the published table: rows and counts of each group of buckets.
+_ROWS = "rows "
+_EDGES = "edges "
+_ROW_SCHEMA = "uid string, time double, location string"
+_EDGE_SCHEMA = "bucket bigint, origin string, destination string, n_users bigint, n_trips bigint"
+MERGE_AFTER = 20
 
 
 def _part(bucket, buckets_per_part: int):
     return F.floor(bucket / F.lit(buckets_per_part)).cast("bigint")
 
 
-def _update(state_dir: str, interval: float, buckets_per_part: int):
-    rows_path = f"{state_dir}/{_ROW_STORE}"
-    edges_path = f"{state_dir}/{_EDGES}"
-
+def _update(table: Published, interval: float, buckets_per_part: int, merge_after: int):
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("uid", "time", "location").withColumn(
-            "part", _part(tc.index_of("time", interval), buckets_per_part)
-        )
-        _write_partitions(rows.withColumn("batch", F.lit(batch_id)), rows_path, ["part", "batch"])
-        stored = spark.read.parquet(rows_path).withColumn("part", F.col("part").cast("bigint"))
-        touched = stored.filter(F.col("batch") == batch_id).select("part").distinct()
-        affected = stored.join(touched, "part", "left_semi").select("uid", "time", "location")
+        rows = batch.select("uid", "time", "location").withColumn("part", _part(tc.index_of("time", interval), buckets_per_part))
+        parts = table.parts(before_batch=batch_id)
+        added = table.write_parts(rows, "part")
+        stored = {f"{_ROWS}{part}": [*parts.get(f"{_ROWS}{part}", []), folder] for part, folder in added.items()}
+        many = [f for folders in stored.values() if len(folders) >= merge_after for f in folders]
+        if many:
+            merged = table.read(many, _ROW_SCHEMA).withColumn("part", _part(tc.index_of("time", interval), buckets_per_part))
+            stored |= {f"{_ROWS}{part}": [folder] for part, folder in table.write_parts(merged, "part").items()}
+        affected = table.read([f for folders in stored.values() for f in folders], _ROW_SCHEMA)
         edges = fl.flow_counts(affected, interval).withColumn("part", _part(F.col("bucket"), buckets_per_part))
-        _write_partitions(edges, edges_path, ["part"])
+        counted = table.write_parts(edges, "part")
+        new_edges = {f"{_EDGES}{part}": [counted[part]] if part in counted else [] for part in added}
+        table.publish(batch_id, {**parts, **stored, **new_edges})
 
     return update
 
@@ -70,14 +65,15 @@ def start_flow_counts(
     available_now: bool = True,
     buckets_per_part: int = 24,
     max_files_per_trigger: int | None = None,
+    merge_after: int = MERGE_AFTER,
 ) -> StreamingQuery:
-    """Starts the stream; results live in the Parquet table ``state_dir/edges``."""
+    """Starts the stream; :func:`read_flow_counts` returns its current result at any time."""
     reader = spark.readStream.schema(schemas.MOVEMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(file_source_path(source))
     writer = (
-        stream.writeStream.foreachBatch(_update(state_dir, interval, buckets_per_part))
+        stream.writeStream.foreachBatch(_update(Published(spark, state_dir), interval, buckets_per_part, merge_after))
         .option("checkpointLocation", f"{state_dir}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -85,10 +81,9 @@ def start_flow_counts(
 
 
 def read_flow_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current result table: ``bucket, origin, destination, n_users, n_trips``."""
-    return spark.read.schema(schemas.FLOW_SCHEMA).parquet(f"{state_dir}/{_EDGES}").select(
-        F.col("bucket").cast("bigint"), "origin", "destination", "n_users", "n_trips"
-    )
+    """The current result: ``bucket, origin, destination, n_users, n_trips``."""
+    table = Published(spark, state_dir)
+    return table.read([f for part, folders in table.parts().items() if part.startswith(_EDGES) for f in folders], _EDGE_SCHEMA)
 
 
 def stream_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
