@@ -17,6 +17,7 @@ INPUT is a text file, folder or glob, or a Parquet table when it ends in
   lines-to-movement INPUT OUTPUT            movement rows (Parquet) from raw lines
   parse-calls       INPUT OUTPUT            call records as movement (+ --quarantine)
   sample-users      INPUT OUTPUT            sorted rows of well-observed users
+  sample-city       INPUT OUTPUT            raw lines to JSON movement of the city's well-observed users
   export-movement   INPUT OUTPUT            sorted uid,time,location lines
   code-locations    INPUT OUTPUT            coded movement + code,location dictionary
 
@@ -91,6 +92,7 @@ def main(argv=None) -> int:
         "gyration": lambda: jobs.gyration_report(_load_lines(spark, a.input), a.output),
         "lines-to-movement": lambda: jobs.lines_to_movement(_load_lines(spark, a.input), a.output),
         "parse-calls": lambda: jobs.parse_call_record_rows(_load_calls(spark, a.input), a.output, a.quarantine),
+        "sample-city": lambda: jobs.sample_city_users(_load_lines(spark, a.input), a.output),
         "sample-users": lambda: jobs.sample_users(_load_movement(spark, a.input), a.output),
         "export-movement": lambda: jobs.export_movement(_load_movement(spark, a.input), a.output),
         "code-locations": lambda: jobs.pseudonymize_locations(_load_movement(spark, a.input), a.output, a.salt),

@@ -78,7 +78,7 @@ def runs(
 ) -> DataFrame:
     """The segments of :func:`segments`, cut at chunk edges: one row per key, chunk
     and segment, with ``head`` and ``tail`` (``t``, ``l``: time and location of its
-    first and last row), ``segment`` and ``last_segment``.
+    first and last row), ``n`` (its rows), ``segment`` and ``last_segment``.
 
     Rows are reduced to runs inside their chunk, so they are shuffled once and
     only the runs meet the summary of the chunks.
@@ -89,7 +89,7 @@ def runs(
     found = (
         _numbered_in_chunks(df, keys, order, opens, t, loc, chunk_seconds)
         .groupBy(*keys, "_chunk", "_icum")
-        .agg(F.min_by(place, "_pos").alias("head"), F.max_by(place, "_pos").alias("tail"))
+        .agg(F.min_by(place, "_pos").alias("head"), F.max_by(place, "_pos").alias("tail"), F.count(F.lit(1)).alias("n"))
     )
     summary = _chunk_offsets(
         found.groupBy(*keys, "_chunk").agg(
@@ -102,6 +102,7 @@ def runs(
         *keys,
         "head",
         "tail",
+        "n",
         (F.col("_off") + F.col("_hb") + F.col("_icum")).cast("bigint").alias("segment"),
         F.col("_last").cast("bigint").alias("last_segment"),
     )

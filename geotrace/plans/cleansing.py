@@ -98,11 +98,12 @@ def tidy_web_log_lines(
     min_days: float = TIDY_MIN_DAYS,
     tz_offset: int = WEB_LOG_TZ_OFFSET,
     observation: Observation | None = None,
+    box: rd.Box | None = None,
 ) -> Tidy:
-    """Raw web-log lines to cleansed, pseudonymised ``uid, time, location`` rows
-    (codes as text) sorted by user and time, plus the code-to-cell dictionary
-    whose location text is ``bs,lon,lat``."""
-    parsed = rd.web_log_lines_to_movement(lines, observation)
+    """Raw web-log lines (only those in ``box``, if given) to cleansed, pseudonymised
+    ``uid, time, location`` rows (codes as text) sorted by user and time, plus the
+    code-to-cell dictionary whose location text is ``bs,lon,lat``."""
+    parsed = rd.web_log_lines_to_movement(lines, observation, box)
     # Cleansing reads its input several times; parse the raw text only once.
     rows = materialize(parsed.rows, "parsed-web-logs")
     cleaned = materialize(
@@ -140,21 +141,29 @@ def lines_in_box(lines: DataFrame, lon=lg.BOX_LON, lat=lg.BOX_LAT, observation:
     """Well-formed raw web-log lines whose position lies in the box (edges
     included), unchanged; malformed lines come back as ``rejected``."""
     split = rd.with_web_log_fields(lines, observation)
-    f = F.col("_f")
-    lon_v = F.get(f, 25).try_cast("double")
-    lat_v = F.get(f, 26).try_cast("double")
-    inside = lon_v.between(lon[0], lon[1]) & lat_v.between(lat[0], lat[1])
-    rows = split.filter(F.col("_ok") & inside).select("value")
+    rows = split.filter(F.col("_ok") & rd.in_box(F.col("_f"), (lon, lat))).select("value")
     return rd.Parsed(rows, split.filter(~F.col("_ok")).select("value"))
 
 
 def city_workflow(
     lines: DataFrame, salt: str, lon=lg.BOX_LON, lat=lg.BOX_LAT, observation: Observation | None = None
 ) -> Tidy:
-    """Geo-filter raw lines to the city box, then tidy them as one plan."""
-    boxed = lines_in_box(lines, lon, lat, observation)
-    tidy = tidy_web_log_lines(boxed.rows, salt)
-    return Tidy(tidy.movement, tidy.dictionary, boxed.rejected)
+    """Tidies the raw lines inside the city box as one plan, which splits each line once."""
+    return tidy_web_log_lines(lines, salt, observation=observation, box=(lon, lat))
+
+
+def sample_city_users(
+    lines: DataFrame, period_days: float = 14, lon=lg.BOX_LON, lat=lg.BOX_LAT, observation: Observation | None = None
+) -> DataFrame:
+    """Movement of the city's well-observed subscribers, straight from raw web-log lines.
+
+    Rows inside the box are kept whose subscriber was seen there on 75% of
+    ``period_days``, often enough each day, at two locations or more and at night
+    (:func:`geotrace.operators.quality.sample_users`).
+    """
+    # Sampling reads its input twice; parse the raw text only once.
+    rows = materialize(rd.web_log_lines_to_movement(lines, observation, (lon, lat)).rows, "city-movement")
+    return qa.sample_users(rows, period_days=period_days, tz_offset=WEB_LOG_TZ_OFFSET)
 
 
 def lines_by_day(

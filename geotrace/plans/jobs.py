@@ -160,6 +160,17 @@ def tidy_call_records(records: DataFrame, out: str) -> JobReport:
     return _report(out, obs, "unreadable call records")
 
 
+@_leaving_no_tables
+def sample_city_users(lines: DataFrame, out: str) -> JobReport:
+    """Writes the movement of the city's well-observed subscribers as JSON lines, and
+    reports its rows, users and locations and the malformed lines skipped."""
+    obs = Observation("sample_city_users")
+    sinks.write_movement_json(cl.sample_city_users(lines, observation=obs), out)
+    written = qa.sampled_profile(rd.read_movement_json(lines.sparkSession, out)).first().asDict()
+    log.info("%s: %s", out, written)
+    return _report(out, obs, "malformed lines", **written)
+
+
 def sample_users(movement: DataFrame, out: str) -> JobReport:
     """Writes the rows of well-observed users as sorted ``uid,time,location`` lines."""
     sinks.write_movement(cl.sort_movement(qa.sample_users(movement)), out)

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from geotrace.operators import flows as fl
 from geotrace.operators import home as hm
 from geotrace.operators import presence as pr
+from geotrace.operators import privacy
 from geotrace.operators import pseudonyms as ps
 from geotrace.operators import quality as qa
+from geotrace.operators import regions
 from geotrace.operators import timeops
 from geotrace.operators import trajectory as tj
 from geotrace.plans import cleansing as cl
@@ -129,6 +131,31 @@ def flow_report_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 FLOW_REPORT_BY_TRIPS_SQL = _flows_sql(21600, "HAVING count(*) >= 5")
 
 
+def nodal_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations grouped around the centres that their main flows lead to."""
+    return regions.nodal_regions(_movement(spark, data_dir))
+
+
+NODAL_REGIONS_SQL = _TRIPS_SQL.format(interval=21600).replace("WITH", "WITH RECURSIVE", 1) + """
+, e AS (
+  SELECT origin, destination, count(*) AS n FROM t WHERE origin IS NOT NULL AND origin <> destination GROUP BY ALL
+), i AS (
+  SELECT l.location, coalesce(sum(n), 0)::BIGINT AS inflow
+  FROM (SELECT DISTINCT location FROM movement) l LEFT JOIN e ON e.destination = l.location GROUP BY l.location
+), m AS (
+  SELECT origin, destination, inflow FROM e JOIN i ON i.location = e.destination
+  QUALIFY row_number() OVER (PARTITION BY origin ORDER BY n DESC, inflow DESC, destination) = 1
+), p AS (
+  SELECT i.location, i.inflow, CASE WHEN m.inflow > i.inflow THEN destination END AS parent
+  FROM i LEFT JOIN m ON m.origin = i.location
+), c AS (
+  SELECT location, location AS centre FROM p WHERE parent IS NULL
+  UNION ALL SELECT p.location, c.centre FROM p JOIN c ON p.parent = c.location
+)
+SELECT location, parent, centre, inflow FROM p JOIN c USING (location)
+"""
+
+
 # --------------------------------------------------------------------- quality
 
 _DAILY_SQL = """
@@ -215,11 +242,28 @@ SELECT count(*) AS n_records, count(DISTINCT uid) AS n_users, count(DISTINCT loc
 
 # ------------------------------------------------------------------ trajectory
 
+def reidentification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users their one, two or three most visited places would single out."""
+    return privacy.reidentification_report(_movement(spark, data_dir))
+
+
 def location_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each user's rows at each location."""
     return tj.location_share(_movement(spark, data_dir))
 
 
+REIDENTIFICATION_REPORT_SQL = """
+WITH c AS (
+  SELECT uid, location, row_number() OVER (PARTITION BY uid ORDER BY count(*) DESC, location) AS k FROM movement GROUP BY uid, location
+), s AS (
+  SELECT top_n, uid, list(location ORDER BY location) AS places
+  FROM c JOIN (SELECT unnest([1, 2, 3]) AS top_n) ON k <= top_n GROUP BY top_n, uid HAVING count(*) = top_n
+), g AS (SELECT top_n, places, count(*) AS n FROM s GROUP BY top_n, places)
+SELECT t.top_n, coalesce(sum(n), 0)::BIGINT AS n_users, coalesce(sum(n) FILTER (n = 1), 0)::BIGINT AS n_unique,
+       coalesce(sum(n) FILTER (n < 5), 0)::BIGINT AS n_small
+FROM (SELECT unnest([1, 2, 3]) AS top_n) t LEFT JOIN g USING (top_n) GROUP BY t.top_n
+"""
+
 LOCATION_SHARE_SQL = """
 SELECT uid, location, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY uid) AS share
 FROM movement GROUP BY uid, location

@@ -16,10 +16,13 @@ from geotrace.operators import geo as geo
 from geotrace.operators import home as hm
 from geotrace.operators import logs as lg
 from geotrace.operators import profile as pf
+from geotrace.operators import stations
 from geotrace.operators import trajectory as tj
 from geotrace.plans import cleansing as cl
+from geotrace.plans import jobs
 from geotrace.plans.movement_reports import DEFAULT_SALT, TZ_OFFSET
 from geotrace.plans.tables import LOG_LINES, WEB_LOGS, load
+from geotrace.session import new_run_dir
 from geotrace.sources import readers as rd
 
 
@@ -269,6 +272,29 @@ WHERE f[26]::DOUBLE BETWEEN 120 AND 120.5 AND f[27]::DOUBLE BETWEEN 30 AND 30.5
 """
 
 
+def sample_city_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement of the city's well-observed subscribers, written as text by the sampling
+    job and read back."""
+    out = new_run_dir(spark, "city-sample")
+    jobs.sample_city_users(_lines(spark, data_dir), out)
+    return rd.read_movement_json(spark, out)
+
+
+SAMPLE_CITY_USERS_SQL = _LINES_SQL + """
+, m AS (
+  SELECT split_part(f[4], ',', 1) AS uid, f[1]::DOUBLE AS time, concat_ws(',', f[3], f[26], f[27]) AS location FROM ok
+  WHERE f[26]::DOUBLE BETWEEN 120 AND 120.5 AND f[27]::DOUBLE BETWEEN 30 AND 30.5 AND split_part(f[4], ',', 1) <> ''
+), d AS (
+  SELECT uid, floor(time / 86400) AS day, count(*) AS n, count(DISTINCT floor(time / 1800)) AS slots FROM m GROUP BY uid, day
+), a AS (
+  SELECT uid FROM d GROUP BY uid HAVING count(*) >= 10.5 AND sum(n) // count(*) >= 5 AND sum(slots) // count(*) >= 6
+)
+SELECT * FROM m WHERE uid IN (SELECT uid FROM a)
+  AND uid IN (SELECT uid FROM m GROUP BY uid HAVING count(DISTINCT location) >= 2)
+  AND uid IN (SELECT uid FROM m WHERE (floor(time / 3600)::BIGINT + 8) % 24 IN (22, 23, 0, 1, 2, 3, 4, 5, 6, 7))
+"""
+
+
 def profile_web_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, coordinate extent, users and stations of the well-formed raw lines."""
     return pf.profile_web_log_lines(_lines(spark, data_dir))
@@ -389,3 +415,44 @@ WITH movement AS (
 )
 SELECT uid, min(time) AS start_time, max(time) AS end_time, min(location) AS location FROM g GROUP BY uid, sid
 """
+
+
+def station_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each base station stood and when; a return to an old position is a new period."""
+    return stations.position_history(_logs(spark, data_dir))
+
+
+_PLACED_SQL = "lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90"
+
+STATION_POSITION_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT bs, ttime, lon, lat, row_number() OVER w AS k,
+         coalesce(lon <> lag(lon) OVER w OR lat <> lag(lat) OVER w, true) AS opens
+  FROM web_logs WHERE {_PLACED_SQL} WINDOW w AS (PARTITION BY bs ORDER BY ttime, lon, lat)
+), s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY bs ORDER BY k) AS period FROM r)
+SELECT bs, min(ttime) AS first_time, max(ttime) AS last_time, any_value(lon) AS lon, any_value(lat) AS lat, count(*) AS n_rows
+FROM s GROUP BY bs, period
+"""
+
+
+def daily_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metres each subscriber travels per local day, without station ping-pong."""
+    return stations.daily_travel(_logs(spark, data_dir), TZ_OFFSET)
+
+
+DAILY_TRAVEL_SQL = f"""
+WITH c AS (
+  SELECT split_part(imsi, ',', 1) AS uid, floor(ttime / 1800)::BIGINT AS slot, lat, lon, count(*) AS n
+  FROM web_logs WHERE {_PLACED_SQL} GROUP BY ALL
+), s AS (
+  SELECT *, floor((slot + 16) / 48.0)::BIGINT AS day FROM c WHERE uid <> ''
+  QUALIFY row_number() OVER (PARTITION BY uid, slot ORDER BY n DESC, lat, lon) = 1
+), d AS (
+  SELECT uid, day, radians(lat) AS lat, radians(lon) AS lon, radians(lag(lat) OVER w) AS lat0, radians(lag(lon) OVER w) AS lon0
+  FROM s WINDOW w AS (PARTITION BY uid, day ORDER BY slot)
+)
+SELECT uid, day, count(*) AS n_slots,
+       coalesce(sum(2 * 6378137.0 * asin(sqrt(least(1.0, pow(sin((lat - lat0) / 2), 2) + cos(lat0) * cos(lat) * pow(sin((lon - lon0) / 2), 2)))))
+                FILTER (lat0 IS NOT NULL), 0) AS distance_m
+FROM d GROUP BY uid, day
+"""

@@ -3,7 +3,7 @@
 Raw web-log lines are split by position into the 27 typed columns of
 :data:`geotrace.schemas.WEB_LOG_FIELDS`.  A line is well-formed when it has at
 least 27 tab-separated fields and its time, longitude and latitude are plain
-decimal numbers; any other field that does not read as its type becomes null
+decimal numbers that a double can hold; any other field that does not read as its type becomes null
 without rejecting the line.  Malformed lines are either set aside with their
 text, dropped, or made to fail the job, as the caller chooses.
 """
@@ -59,8 +59,11 @@ def count_rejected(df: DataFrame, ok: str, observation: Observation | None) -> D
 
 def with_web_log_fields(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Adds ``_f`` (the tab-separated fields) and ``_ok`` (the line is well-formed)."""
-    ok = F.coalesce(F.col("value").rlike(WELL_FORMED_LINE_REGEX), F.lit(False))
-    out = lines.withColumn("_ok", ok).withColumn("_f", F.split(F.col("value"), "\t", -1))
+    out = lines.withColumn("_f", F.split(F.col("value"), "\t", -1))
+    # Decimal text can still spell a number beyond the range of a double.
+    size = F.greatest(*[F.abs(_field(F.col("_f"), i).try_cast("double")) for i in (_TIME, _LON, _LAT)])
+    ok = F.col("value").rlike(WELL_FORMED_LINE_REGEX) & (size < float("inf"))
+    out = out.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     return count_rejected(out, "_ok", observation)
 
 
@@ -115,8 +118,19 @@ def parse_web_log_lines(lines: DataFrame, on_bad: str = "quarantine", observatio
     return Parsed(rows, rejected)
 
 
-def web_log_lines_to_movement(lines: DataFrame, observation: Observation | None = None) -> Parsed:
-    """Movement rows straight from raw web-log lines.
+Box = tuple[tuple[float, float], tuple[float, float]]
+
+
+def in_box(fields: Column, box: Box) -> Column:
+    """Whether a well-formed line's position lies in the box (longitudes, latitudes),
+    edges included."""
+    (west, east), (south, north) = box
+    lon, lat = (_field(fields, i).try_cast("double") for i in (_LON, _LAT))
+    return lon.between(west, east) & lat.between(south, north)
+
+
+def web_log_lines_to_movement(lines: DataFrame, observation: Observation | None = None, box: Box | None = None) -> Parsed:
+    """Movement rows straight from raw web-log lines, or from those in a ``box``.
 
     ``uid`` is the subscriber field cut before its first comma (lines whose
     cut id is empty are dropped); ``time`` is the request time; ``location``
@@ -127,7 +141,7 @@ def web_log_lines_to_movement(lines: DataFrame, observation: Observation | None
     f = F.col("_f")
     uid = tx.cut_at_comma(_field(f, _IMSI))
     rows = (
-        split.filter("_ok")
+        split.filter(F.col("_ok") & in_box(f, box) if box else F.col("_ok"))
         .select(
             uid.alias("uid"),
             _field(f, _TIME).try_cast("double").alias("time"),
@@ -189,18 +203,27 @@ def read_call_record_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema=schemas.CALL_RECORD_SCHEMA, quote="", header=False)
 
 
-def read_movement_text(spark: SparkSession, path: str) -> DataFrame:
+def read_movement_text(
+    spark: SparkSession, path: str, on_bad: str = "drop", observation: Observation | None = None
+) -> DataFrame:
     """``uid,time,location`` text as written by :func:`geotrace.sources.sinks.write_movement`.
 
-    Extra fields after the third are ignored.
+    Extra fields after the third are ignored.  A line without three fields or with a
+    time that is no number fails the job with ``on_bad="fail"``; otherwise it is
+    skipped, and ``observation`` counts it as ``rejected``.
     """
+    _check_on_bad(on_bad)
     f = F.split(F.col("value"), ",", -1)
-    return (
-        spark.read.text(path)
-        .select(
-            F.get(f, 0).alias("uid"),
-            tx.decimal_or_null(F.get(f, 1)).alias("time"),
-            F.get(f, 2).alias("location"),
-        )
-        .filter(F.col("time").isNotNull() & F.col("location").isNotNull())
+    fields = spark.read.text(path).select(
+        "value", F.get(f, 0).alias("uid"), tx.decimal_or_null(F.get(f, 1)).alias("time"), F.get(f, 2).alias("location")
     )
+    read = count_rejected(fields.withColumn("_ok", F.col("time").isNotNull() & F.col("location").isNotNull()), "_ok", observation)
+    if on_bad == "fail":
+        bad = _fail_on(~F.col("_ok"), F.concat(F.lit("malformed movement line: "), F.col("value")))
+        read = read.withColumn("_ok", F.coalesce(bad.cast("boolean"), F.col("_ok")))
+    return read.filter("_ok").select("uid", "time", "location")
+
+
+def read_movement_json(spark: SparkSession, path: str) -> DataFrame:
+    """``uid, time, location`` as written by :func:`geotrace.sources.sinks.write_movement_json`."""
+    return spark.read.schema(schemas.MOVEMENT_SCHEMA).json(path)

@@ -50,6 +50,12 @@ def write_movement(movement: DataFrame, path: str) -> None:
     write_lines(movement_lines(movement), path)
 
 
+def write_movement_json(movement: DataFrame, path: str) -> None:
+    """One JSON object per line, which reads back unchanged: times keep all their digits
+    and locations may hold commas."""
+    movement.select("uid", "time", "location").write.mode("overwrite").json(path)
+
+
 def write_dictionary(dictionary: DataFrame, path: str) -> None:
     """``code,location`` lines.  Written as text: the location may itself hold commas."""
     dictionary.select(F.concat_ws(",", F.col("code").cast("string"), F.col("location")).alias("value")).write.mode(

@@ -69,13 +69,15 @@ def test_flow_counts_before_the_first_trip(spark):
 
 def test_jobs_leave_no_tables_behind(spark, sf01):
     before = session.work_tables()
+    folder = session.shared_dir(spark).removeprefix("file:")
+    others = set(os.listdir(folder)) if os.path.isdir(folder) else set()  # of earlier runs
     lines = spark.read.parquet(f"{sf01}/log_lines.parquet")
     jobs.tidy_web_logs(lines, tempfile.mkdtemp() + "/out", "made-up salt")
     with pytest.raises(Exception):
         jobs.tidy_web_logs(lines, "no-such-scheme://x", "made-up salt")
     assert session.work_tables() == before
-    left = [d for d in os.listdir(session.shared_dir(spark).removeprefix("file:")) if d.startswith(("parsed-web-logs", "cleansed"))]
-    assert all(any(t.endswith(d) for t in before) for d in left)
+    left = [d for d in os.listdir(folder) if d not in others]
+    assert not [d for d in left if d.startswith(("parsed-web-logs", "cleansed"))]
 
 
 def test_coding_jobs_need_a_salt(capsys):
