@@ -11,6 +11,8 @@ windows partitioned by (user, slot), cut further into pieces when a single
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,106 +194,6 @@ def stays(movement: DataFrame, gap: float = 21600, keep_last: bool = True, chunk
     return out.select("uid", "start_time", "end_time", "location")
 
 
-# Bursts with at most this many rows are folded in one task; larger bursts
-# take the distributed pointer-doubling path.  Both are exact.
-FOLD_LIMIT = 10000
-
-
-def _fold_kept(rows: DataFrame, span: float, base_cols: list[str]) -> DataFrame:
-    """The rows each burst keeps, from one sorted array per burst: fold the
-    window starts over its distinct times, then keep each row that is the
-    first at a window start or changes location.  Used only where a burst's
-    rows are bounded (see :func:`drop_repeats_anchored`)."""
-    ordered = ["time", *(["seq"] if "seq" in base_cols else []), "location"]
-    s = F.lit(float(span))
-    arr = F.col("_rows")
-    times = F.array_distinct(F.transform(arr, lambda r: r["time"]))
-    starts = F.aggregate(
-        F.slice(times, 2, F.greatest(F.size(times) - 1, F.lit(0))),
-        F.array(F.get(times, 0)),
-        lambda acc, t: F.when(t >= F.element_at(acc, -1) + s, F.concat(acc, F.array(t))).otherwise(acc),
-    )
-
-    def keep(i):
-        cur, prev = F.get(arr, i), F.get(arr, i - 1)
-        opens = F.array_contains(F.col("_starts"), cur["time"]) & (cur["time"] != prev["time"])
-        return (i == 0) | (cur["location"] != prev["location"]) | opens
-
-    picked = F.filter(
-        F.transform(
-            F.sequence(F.lit(0), F.size(arr) - 1), lambda i: F.struct(F.get(arr, i).alias("r"), keep(i).alias("k"))
-        ),
-        lambda x: x["k"],
-    )
-    return (
-        rows.groupBy("uid", "segment")
-        .agg(F.array_sort(F.collect_list(F.struct(*ordered))).alias("_rows"))
-        .withColumn("_starts", starts)
-        .select("uid", F.explode(picked).alias("_x"))
-        .select("uid", *[F.col("_x.r").getField(c).alias(c) for c in base_cols if c != "uid"])
-    )
-
-
-def _next_start_pointers(rows: DataFrame, span: float, chunk_seconds: float) -> DataFrame:
-    """``uid, time, to``: for each distinct time, the first time of the same burst
-    at least ``span`` seconds later (the next window start if this one is one).
-
-    Each time sends a probe to ``time + span``; probes and rows meet in
-    (user, chunk) partitions, with each chunk also holding a copy of the next
-    chunk's first ``2 * span`` seconds, which is where every answer lies.  A
-    running ``last`` over descending time finds each probe's answer in one
-    ordered pass.
-    """
-    base = rows.select("uid", "time", "segment").distinct()
-    chunk = tc.index_of(F.col("time"), chunk_seconds)
-    real = base.select("uid", "time", "segment", chunk.alias("_c"), F.lit(False).alias("_probe"), F.lit(None).cast("double").alias("_src"))
-    ahead = real.filter(F.col("time") - F.col("_c") * F.lit(float(chunk_seconds)) < F.lit(2.0 * span)).withColumn(
-        "_c", F.col("_c") - 1
-    )
-    target = F.col("time") + F.lit(float(span))
-    probes = base.select(
-        "uid",
-        target.alias("time"),
-        "segment",
-        tc.index_of(target, chunk_seconds).alias("_c"),
-        F.lit(True).alias("_probe"),
-        F.col("time").alias("_src"),
-    )
-    w = (
-        Window.partitionBy("uid", "_c")
-        .orderBy(F.col("time").desc(), F.col("_probe").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    found = F.last(F.when(~F.col("_probe"), F.struct(F.col("time").alias("t"), F.col("segment").alias("g"))), ignorenulls=True).over(w)
-    return (
-        real.unionByName(ahead)
-        .unionByName(probes)
-        .withColumn("_found", found)
-        .filter(F.col("_probe") & (F.col("_found.g") == F.col("segment")))
-        .select("uid", F.col("_src").alias("time"), F.col("_found.t").alias("to"))
-    )
-
-
-def _jump_starts(rows: DataFrame, heads: DataFrame, span: float, chunk_seconds: float) -> DataFrame:
-    """Window starts of bursts by pointer doubling: every start is reachable from
-    its burst's first row by following next-start pointers.  Jump tables for
-    1, 2, 4, ... steps are built by self-joins on (user, time); the reachable set
-    then grows by each jump length in turn.  Work is spread by (user, time), so
-    one long burst never lands in one task."""
-    jumps = [materialize(_next_start_pointers(rows, span, chunk_seconds), "next-starts")]
-    while not jumps[-1].isEmpty():
-        j = jumps[-1]
-        nxt = j.alias("a").join(j.alias("b"), (F.col("a.uid") == F.col("b.uid")) & (F.col("a.to") == F.col("b.time"))).select(
-            F.col("a.uid").alias("uid"), F.col("a.time").alias("time"), F.col("b.to").alias("to")
-        )
-        jumps.append(materialize(nxt, "next-starts"))
-    reached = heads.select("uid", "time")
-    for j in jumps[:-1]:
-        step = reached.join(j, ["uid", "time"], "inner").select("uid", F.col("to").alias("time"))
-        reached = materialize(reached.unionByName(step).distinct(), "window-starts")
-    return reached
-
-
 def dwell_time_per_location(stays_df: DataFrame) -> DataFrame:
     """``location, n_stays, n_users, dwell_seconds``: how long users stayed at each
     location in total (a one-row stay adds nothing), to rank places by presence."""
@@ -305,12 +207,54 @@ def dwell_time_per_location(stays_df: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeats_anchored(
-    movement: DataFrame,
-    span: float = 60,
-    chunk_seconds: float = sq.CHUNK_SECONDS,
-    fold_limit: int = FOLD_LIMIT,
-) -> DataFrame:
+def _exits(pieces: DataFrame, span: float, chunk_seconds: float) -> DataFrame:
+    """Adds ``exits``: for each time of a piece, when the next window may open after the
+    piece if a window opens at that time.
+
+    Every time points to the first one at least ``span`` later.  Each round replaces a
+    pointer by that of its target, which doubles its reach; a piece has room for few
+    windows, so a handful of rounds leads to the last one.
+    """
+    later = F.transform(
+        "rows", lambda r: F.when(F.get("rows", r["reach"] - 1)["time"] >= r["time"] + F.lit(span), r["reach"] - 1).otherwise(r["reach"])
+    )
+    ends = pieces.withColumn("to", later).withColumn("to", F.transform("to", lambda j, i: F.when(j < F.size("to"), j).otherwise(i)))
+    for _ in range(math.ceil(math.log2(chunk_seconds / span + 2))):
+        ends = ends.withColumn("to", F.transform("to", lambda j: F.get("to", j)))
+    return ends.withColumn("exits", F.transform("to", lambda j: F.get("rows", j)["time"] + F.lit(span))).drop("to")
+
+
+def _entries(pieces: DataFrame, span: float, chunk_seconds: float) -> DataFrame:
+    """``uid, segment, chunk, entry``: when the next window may open in each piece that
+    goes on from the piece before it.
+
+    A piece maps each time at which a window may open to the time at which one may open
+    after it.  The maps of a burst are applied in order.  Only pieces that reach the edge
+    of their chunk can have a neighbour, and only the times of their first ``span`` seconds matter.
+    """
+    start = F.col("chunk") * F.lit(float(chunk_seconds))
+    first, last = F.element_at("rows", 1)["time"], F.element_at("rows", -1)["time"]
+    at_edge = pieces.where((first < start + span) | (last >= start + F.lit(float(chunk_seconds)) - span))
+    times = F.col("rows.time")
+    used = F.size(F.filter(times, lambda t: t < start + span)) + 1
+    maps = _exits(at_edge, span, chunk_seconds).select(
+        "uid", "segment", F.struct("chunk", F.slice(F.arrays_zip(times.alias("time"), F.col("exits").alias("exit")), F.lit(1), used).alias("map")).alias("piece")
+    )
+    bursts = maps.groupBy("uid", "segment").agg(F.array_sort(F.collect_list("piece")).alias("pieces")).where(F.size("pieces") > 1)
+    none = F.array().cast("array<struct<chunk:bigint,entry:double>>")
+
+    def through(state, piece):
+        entered = F.get(F.filter(piece["map"], lambda m: m["time"] >= state["entry"]), F.lit(0))["exit"]
+        return F.struct(
+            F.coalesce(entered, state["entry"]).alias("entry"),
+            F.concat(state["found"], F.array(F.struct(piece["chunk"].alias("chunk"), state["entry"].alias("entry")))).alias("found"),
+        )
+
+    found = F.aggregate("pieces", F.struct(F.lit(float("-inf")).alias("entry"), none.alias("found")), through, lambda s: s["found"])
+    return bursts.select("uid", "segment", F.inline(found))
+
+
+def drop_repeats_anchored(movement: DataFrame, span: float = 60, chunk_seconds: float = sq.CHUNK_SECONDS) -> DataFrame:
     """Removes repeats inside ``span``-second windows that each start at a data row.
 
     The user's first row opens a window; the first row at least ``span``
@@ -319,39 +263,31 @@ def drop_repeats_anchored(
     row's.  Example: one location at 0, 40, 80, 120, 140 keeps 0, 80 and 140.
 
     A silence of ``span`` or more always opens a window, so rows are first cut
-    into bursts at such gaps with a chunked scan.  A burst of at most
-    ``fold_limit`` rows is handled in one pass over its sorted rows; longer
-    bursts use distributed pointer doubling, so no burst's rows need to fit in
-    one task.  When some user has more rows than ``fold_limit``,
-    the scanned rows are written once as a table under the shared checkpoint
-    folder, since the burst sizes decide the plan that reads them again.
+    into bursts at such gaps, and bursts into pieces at the edges of chunks.  What a
+    piece must know of those before it is one time, found from small maps
+    (:func:`_entries`); then each piece finds its windows in one pass over its
+    distinct times.  No task holds a whole burst or user.  The rows with their bursts
+    are read three times, so they are written once under the shared checkpoint folder.
     """
+    span = float(span)
     base_cols = ["uid", "time", "location", *(["seq"] if "seq" in movement.columns else [])]
     rows = movement.select(*base_cols)
 
     def opens(pt, pl, t, loc):
-        return t - pt >= F.lit(float(span))
-
-    scanned = sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds)
-    # A burst has at most as many rows as its user, so when no user exceeds
-    # the fold limit every burst is folded in one pass over the scanned rows.
-    busy_users = rows.groupBy("uid").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > fold_limit)
-    if busy_users.isEmpty():
-        return _fold_kept(scanned, span, base_cols)
-    rows = materialize(scanned, "bursts")
-    sizes = rows.groupBy("uid", "segment").agg(F.count(F.lit(1)).alias("_size"))
-    large_keys = sizes.filter(F.col("_size") > fold_limit).select("uid", "segment")
-    if large_keys.isEmpty():
-        return _fold_kept(rows, span, base_cols)
-    small = rows.join(large_keys, ["uid", "segment"], "left_anti")
-    large = rows.join(large_keys, ["uid", "segment"], "left_semi")
-    heads = large.filter(F.col("prev_time").isNull() | (F.col("time") - F.col("prev_time") >= F.lit(float(span))))
-    starts = _jump_starts(large, heads, span, chunk_seconds).select("uid", "time").distinct().withColumn("_opens", F.lit(True))
-    first_of_time = F.col("prev_time").isNull() | (F.col("prev_time") != F.col("time"))
-    keep = (
-        (F.coalesce(F.col("_opens"), F.lit(False)) & first_of_time)
-        | F.col("prev_location").isNull()
-        | (F.col("prev_location") != F.col("location"))
-    )
-    kept_large = large.join(starts, ["uid", "time"], "left").filter(keep).select(*base_cols)
-    return _fold_kept(small, span, base_cols).unionByName(kept_large)
+        return t - pt >= F.lit(span)
+
+    scanned = materialize(sq.segments(rows, ["uid"], order_columns(rows), opens, chunk_seconds=chunk_seconds), "bursts")
+    repeat = F.coalesce(F.col("prev_location") == F.col("location"), F.lit(False))
+    reach = F.expr(f"count(1) OVER (PARTITION BY uid, segment, chunk ORDER BY time RANGE BETWEEN UNBOUNDED PRECEDING AND {span!r}D FOLLOWING)")
+    firsts = scanned.where(~F.col("time").eqNullSafe(F.col("prev_time"))).withColumn("chunk", tc.index_of("time", chunk_seconds))
+    row = F.struct("time", *[c for c in base_cols if c not in ("uid", "time")], repeat.alias("repeat"), reach.cast("int").alias("reach"))
+    pieces = firsts.select("uid", "segment", "chunk", row.alias("row")).groupBy("uid", "segment", "chunk").agg(F.array_sort(F.collect_list("row")).alias("rows"))
+    entered = sq.null_safe_join(pieces, _entries(pieces, span, chunk_seconds), ["uid", "segment", "chunk"], "left")
+    start = F.struct(F.coalesce("entry", F.lit(float("-inf"))).alias("next"), F.slice("rows", 1, 0).alias("found"))
+
+    def step(state, r):
+        found = F.when(r["repeat"], F.concat(state["found"], F.array(r))).otherwise(state["found"])
+        return F.when(r["time"] >= state["next"], F.struct((r["time"] + F.lit(span)).alias("next"), found.alias("found"))).otherwise(state)
+
+    repeats = entered.select("uid", F.inline(F.aggregate("rows", start, step, lambda s: s["found"]))).select(*base_cols)
+    return scanned.where(~repeat).select(*base_cols).unionByName(repeats)

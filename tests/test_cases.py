@@ -15,6 +15,7 @@ from geotrace.operators import profile as pf
 from geotrace.operators import quality as qa
 from geotrace.operators import trajectory as tj
 from geotrace.plans import cleansing as cl
+from tests.test_properties import brute_anchored
 
 T = 1704067200.0  # 2024-01-01 00:00 UTC, a multiple of every bucket width used here
 
@@ -245,22 +246,20 @@ def test_full_weeks_and_dense_days(spark):
     assert qa.keep_dense_days(m, slot=10800).count() == 0
 
 
-def test_anchored_windows_agree_between_fold_and_pointer_doubling(spark, sf01):
+def test_anchored_windows_do_not_depend_on_the_chunks(spark, sf01):
     from geotrace.plans.tables import load
 
     m = load(spark, sf01, "movement")
-    folded = triples(tj.drop_repeats_anchored(m), "uid", "time", "location")
-    jumped = triples(tj.drop_repeats_anchored(m, fold_limit=0), "uid", "time", "location")
-    assert folded == jumped
+    hourly = triples(tj.drop_repeats_anchored(m), "uid", "time", "location")
+    assert hourly == triples(tj.drop_repeats_anchored(m, chunk_seconds=420), "uid", "time", "location")
 
 
-def test_pointer_doubling_on_a_long_dense_burst(spark):
+def test_anchored_windows_of_a_long_dense_burst(spark):
     # 20 rows a minute for two hours: one burst spanning several chunks.
     rows = [("u", T + 3 * i, "AB"[(i // 7) % 2]) for i in range(2400)] + [("u", T + 3 * 7, "A")]
-    m = movement(spark, rows)
-    folded = triples(tj.drop_repeats_anchored(m), "time", "location")
-    jumped = triples(tj.drop_repeats_anchored(m, fold_limit=5, chunk_seconds=600), "time", "location")
-    assert folded == jumped and len(folded) > 120
+    want = sum(brute_anchored([r[:3] for r in rows], 60).values())
+    for chunk in (3600, 600, 61):
+        assert tj.drop_repeats_anchored(movement(spark, rows), chunk_seconds=chunk).count() == want > 120
 
 
 def test_time_columns_on_whole_frames(spark):
@@ -289,8 +288,8 @@ def test_distance_and_typed_movement(spark):
 
 def test_anchored_windows_follow_sequence_numbers(spark):
     with_seq = movement(spark, [("u", T, "A", 2), ("u", T, "B", 1), ("u", T + 30, "B", 3)], with_seq=True)
-    for limit in (10000, 0):
-        got = [(r.time - T, r.location) for r in tj.drop_repeats_anchored(with_seq, fold_limit=limit).orderBy("seq").collect()]
+    for chunk in (3600, 90):
+        got = [(r.time - T, r.location) for r in tj.drop_repeats_anchored(with_seq, chunk_seconds=chunk).orderBy("seq").collect()]
         assert got == [(0, "B"), (0, "A"), (30, "B")]
     without = movement(spark, [("u", T, "A"), ("u", T, "B"), ("u", T + 30, "B")])
     assert _labels(tj.drop_repeats_anchored(without)) == [(T, "A"), (T, "B")]

@@ -142,7 +142,7 @@ def test_anchored_windows_match_brute_force(spark, rows, seed):
     df = frame(spark, rows, seed)
     want = brute_anchored(rows, 60)
     assert bag(tj.drop_repeats_anchored(df, 60), "uid", "time", "location") == want
-    assert bag(tj.drop_repeats_anchored(df, 60, chunk_seconds=900, fold_limit=0), "uid", "time", "location") == want
+    assert bag(tj.drop_repeats_anchored(df, 60, chunk_seconds=90), "uid", "time", "location") == want
 
 
 @SETTINGS
