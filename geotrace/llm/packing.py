@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -122,7 +124,32 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def pack(docs: DataFrame, width: int = 2048, end_id: int = 1, ranks: bytes | None = None) -> DataFrame:
+# White space this long overflows the stack of the fast encoder.
+LONG_SPACE = re.compile(r"\s{50000}")
+
+
+def _encoder(ranks: bytes, tokenizer: bytes) -> Callable[[str], list[int]]:
+    """Token ids of a text as the tokenizer file defines them.
+
+    The fast encoder of the rank file gives the same ids, but doesn't know the special
+    tokens and can't read very long white space; texts with either take the slower way."""
+    fast, special = byte_bpe(ranks).encode_ordinary, [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
+    slow = None
+
+    def encode(text: str) -> list[int]:
+        nonlocal slow
+        if not any(t in text for t in special) and (len(text) < 50_000 or not LONG_SPACE.search(text)):
+            return fast(text)
+        if slow is None:
+            from tokenizers import Tokenizer
+
+            slow = Tokenizer.from_buffer(tokenizer)
+        return slow.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+def pack(docs: DataFrame, width: int = 2048, end_id: int = 1, folder: str | None = None) -> DataFrame:
     """Every document's tokens, then ``end_id``, as pieces of training sequences.
 
     Returns one row per piece: ``doc_id``, ``start`` (tokens of the document
@@ -134,12 +161,13 @@ def pack(docs: DataFrame, width: int = 2048, end_id: int = 1, ranks: bytes | Non
     Each task packs its own rows in their order, without a shuffle, so the same
     files give the same sequences.  Only ``doc_id`` and ``text`` are read.  A
     null or empty text is the single token ``end_id``; repeated rows are packed
-    each; an empty table gives no rows.
+    each; an empty table gives no rows.  ``folder`` holds the tokenizer files
+    (``TOKENIZER_DIR`` if not given).
     """
-    ranks = ranks or vocabulary("byte_bpe_50k.tiktoken")
+    ranks, tokenizer = vocabulary("byte_bpe_50k.tiktoken", folder), vocabulary("byte_bpe_50k.json", folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks).encode_ordinary
+        encode = _encoder(ranks, tokenizer)
         packer = SequencePacker(width, TaskContext.get().partitionId() << 33)
 
         def pieces() -> Iterator[tuple]:
