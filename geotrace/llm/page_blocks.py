@@ -8,11 +8,15 @@ from typing import NamedTuple
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    # Formulas and drawings stand inside a line of text.
+    "math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle mpadded mphantom menclose msub msup msubsup munder mover munderover "
+    "mmultiscripts mtable mtr mtd semantics svg g defs use symbol path rect circle ellipse line polyline polygon text tspan textpath "
+    "lineargradient radialgradient stop clippath mask pattern marker filter".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never page text.
-HIDDEN = frozenset("script style noscript template title iframe svg math textarea select object audio video canvas".split())
+HIDDEN = frozenset("script style noscript template title desc metadata annotation annotation-xml iframe textarea select object audio video canvas".split())
 # An item closes the one before it, but not one of an enclosing list or table.
 ITEMS = {
     "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"},
