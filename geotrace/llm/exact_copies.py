@@ -101,14 +101,15 @@ def label_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without their copies, columns unchanged.
 
-    Of equal texts the row with the largest ``doc_id`` stays (then the largest by
-    its other columns).  Rows that may have copies are reduced to one per text
+    Of equal texts the row with the largest ``doc_id`` stays (the last one read if
+    several have it).  Null texts count as empty; an empty table gives no rows.  Rows that may have copies are reduced to one per text
     inside each task before they are shuffled, so a text copied into a third of
     all rows costs each task one row.
     """
-    rows = docs.select(F.struct(F.col("doc_id"), F.struct("*").alias("all")).alias("row"), text_digest(F.col("text")).alias("digest"))
+    place = F.struct(F.col("doc_id"), F.monotonically_increasing_id().alias("at")).alias("place")
+    rows = docs.select(F.struct("*").alias("row"), place, text_digest(F.col("text")).alias("digest"))
     hashed = docs.select(text_digest(F.col("text")).alias("digest"))
     marked = with_doubt(rows, "digest", *repeated_slots(materialize(hashed, "digests"), "digest"))
     alone = marked.where(~F.col("in_doubt")).select("row")
-    one_each = marked.where("in_doubt").groupBy("digest").agg(F.max("row").alias("row")).select("row")
-    return alone.unionByName(one_each).select("row.all.*")
+    one_each = marked.where("in_doubt").groupBy("digest").agg(F.max_by("row", "place").alias("row")).select("row")
+    return alone.unionByName(one_each).select("row.*")

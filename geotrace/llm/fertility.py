@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geotrace.llm.text import byte_bpe, frugal, piece_bpe, slices, vocabulary
 from geotrace.llm.tables import materialize
@@ -134,7 +135,7 @@ def measure(docs: DataFrame, keep: list[str], folder: str | None = None) -> Data
     model, ranks = vocabulary("piece_bpe_32k.model", folder), vocabulary("byte_bpe_multi_50k.tiktoken", folder)
     alone = "text" not in keep
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), *["text"] * alone)
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, {FIELDS}"
+    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL(FIELDS)])
     kinds = [pa.int64()] * (len(COUNTS) + 1) + [pa.string(), pa.int64()] + [pa.float64()] * len(MEASURES)
     names = ["row", *COUNTS, "text_hash", "script", "n_pieces", *MEASURES]
 
