@@ -26,7 +26,8 @@ is there and stops, otherwise the stream runs until stopped):
 
   stream-split-by-day INPUT OUTPUT          lines appended under OUTPUT/days/day=SET<MMdd>/
   stream-parse-logs   INPUT OUTPUT          typed rows appended to OUTPUT/rows
-  stream-flows        INPUT OUTPUT          hourly flow counts kept in OUTPUT/edges
+  stream-flows        INPUT OUTPUT          hourly flow counts, published in OUTPUT
+  stream-homes        INPUT OUTPUT          each user's home, published in OUTPUT
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from pyspark.sql import SparkSession
 from geotrace.plans import jobs
 from geotrace.sources import readers as rd
 from geotrace.streaming import flows as sflows
+from geotrace.streaming import homes as shomes
 from geotrace.streaming import logs as slogs
 
 
@@ -98,6 +100,7 @@ def main(argv=None) -> int:
         "code-locations": lambda: jobs.pseudonymize_locations(_load_movement(spark, a.input), a.output, a.salt),
         "stream-split-by-day": lambda: _await(slogs.start_split_by_day(spark, a.input, a.output, available_now=a.once)),
         "stream-parse-logs": lambda: _await(slogs.start_parse_lines(spark, a.input, a.output, available_now=a.once)),
+        "stream-homes": lambda: _await([shomes.start_detect_home(spark, a.input, a.output, available_now=a.once)]),
         "stream-flows": lambda: _await([sflows.start_flow_counts(spark, a.input, a.output, available_now=a.once)]),
     }
     if a.job not in runners:
