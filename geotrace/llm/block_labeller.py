@@ -13,9 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 
-from geotrace.llm.page_blocks import Block, blocks
+from geotrace.llm.page_blocks import PATH_SIZE, Block, blocks
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 96, 48, 24
+WORD_SIZE, HIDDEN = 48, 24
 SIZE = PATH_SIZE + WORD_SIZE + 5
 
 
@@ -24,8 +24,7 @@ def features(page: list[Block]) -> np.ndarray:
     x = np.zeros((len(page), SIZE), dtype=np.float32)
     for k, block in enumerate(page):
         row = x[k]
-        for word in block.path:
-            row[zlib.crc32(word.encode()) % PATH_SIZE] = 1
+        row[:PATH_SIZE] = np.unpackbits(np.frombuffer(block.path.to_bytes(PATH_SIZE // 8, "little"), np.uint8), bitorder="little")
         words = block.text.lower().split()
         hashed = [zlib.crc32(word.strip(".,:;!?()").encode()) % WORD_SIZE for word in words]
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(hashed, minlength=WORD_SIZE) / np.sqrt(len(words))

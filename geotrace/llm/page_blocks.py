@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 INLINE = frozenset(
@@ -25,10 +28,12 @@ ITEMS = {
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PART = re.compile(r"[a-z]+")
+# Bits into which the words of a path are hashed.
+PATH_SIZE = 96
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]  # tags from the root, each followed by the words of its class, id and role
+    path: int  # one hashed bit for each tag from the root, and for each word of their classes, ids and roles
     text: str
     linked: int  # characters inside links
 
@@ -38,7 +43,8 @@ def blocks(page: str) -> list[Block]:
     collapsed.  Unclosed tags, comments and quotes are tolerated; the time is
     linear in the length of the page."""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, int]] = []
+    places: dict[str, list[int]] = defaultdict(list)  # of each tag in the stack
     parts: list[str] = []
     linked = in_link = at = 0
 
@@ -46,17 +52,15 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(tuple(word for _, words in stack for word in words), text, linked))
+            found.append(Block(stack[-1][1] if stack else 0, text, linked))
         parts.clear()
         linked = 0
 
-    def leave(tag: str, within: set[str] | frozenset[str] = frozenset()) -> None:
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] == tag:
-                del stack[k:]
-                return
-            if stack[k][0] in within:
-                return
+    def leave(tag: str, within: Iterable[str] = ()) -> None:
+        if places[tag] and not any(places[w] and places[w][-1] > places[tag][-1] for w in within):
+            for name, _ in reversed(stack[places[tag][-1] :]):
+                places[name].pop()
+                stack.pop()
 
     while at < len(page):
         mark = page.find("<", at)
@@ -105,10 +109,14 @@ def blocks(page: str) -> list[Block]:
         if closing:
             leave(name)
         elif name not in VOID:
-            leave("p", {"td", "th", "button", "li"})
+            leave("p", ("td", "th", "button", "li"))
             if name in ITEMS:
                 leave(name, ITEMS[name])
             words = [w for m in NAMES.finditer(page, tag.end(), at) for w in PART.findall((m[1] or m[2] or m[3] or "").lower())]
-            stack.append((name, (name, *("." + w for w in words))))
+            path = stack[-1][1] if stack else 0
+            for word in (name, *("." + w for w in words)):
+                path |= 1 << zlib.crc32(word.encode()) % PATH_SIZE
+            places[name].append(len(stack))
+            stack.append((name, path))
     close()
     return found
