@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +35,9 @@ def spans(text: str, tagger: Tagger) -> list[dict]:
         for m in pattern.finditer(text)
         if len(m[1]) >= least
     ]
-    new = [(a, len(FORMATS), b, "tagged") for a, b in secrets(text, tagger) if not any(first < b and a < last for first, _, last, _ in known)]
+    known.sort()
+    firsts, reach = [first for first, *_ in known], [0, *accumulate((last for _, _, last, _ in known), max)]
+    new = [(a, len(FORMATS), b, "tagged") for a, b in secrets(text, tagger) if reach[bisect_left(firsts, b)] <= a]
     return [{"kind": kind, "first": first, "last": last} for first, _, last, kind in sorted(known + new)]
 
 
