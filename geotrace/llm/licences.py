@@ -1,10 +1,10 @@
 """Finds licence notices with a positional index of their rare words.
 
-The notices' rarest words, judged by how many licence-bearing files have them, are
-looked up in every such file.  Words that lie as far apart in the file as in a
-notice vote for it being there; the notice counts if its key phrase stands at the
-place voted for.  Everything runs as joins and aggregates of (file, word, position)
-rows.
+Of the words that a file shares with a notice, the rarest are looked up, judged by how
+many licence-bearing files have them.  Words that lie as far apart in the file as in the
+notice vote for it being there; the notice counts if its key phrase stands at the place
+voted for.  Everything runs as joins and aggregates of (file, word, position) rows, whose
+number grows with the words of the file.
 """
 
 from __future__ import annotations
@@ -40,10 +40,26 @@ NOTICES = [
      "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by", "creative commons attribution 4",
      "licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by", "cc by 4", "licensed under cc by 4 0"),
+    ("cc-by", "cc by 3", "licensed under cc by 3 0"),
+    ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
+    ("cc-by-sa", "creative commons attribution sharealike",
+     "licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("isc", "isc license", "released under the isc license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that "
+     "the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("epl", "eclipse public license", "made available under the terms of the eclipse public license v 2 0"),
+    ("zlib", "zlib license", "released under the zlib license"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose",
+     "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "gnu affero general public license", "under the terms of the gnu affero general public license as published by the free software foundation"),
 ]
 
 # Every name and key phrase has one of these; other files need no look-up.
-HINT = r"(?i)licen[cs]e|permission|redistribution|cc.{1,9}by.{1,9}nc|creative.{1,9}commons"
+HINT = r"(?i)licen[cs]e|permission|redistribution|unencumbered|cc[^0-9a-z]+by|creative[^0-9a-z]+commons"
 
 RARE_WORDS = 5
 
@@ -96,29 +112,35 @@ def scan(docs: DataFrame) -> DataFrame:
         "licence-words",
     )
     index = notices(docs.sparkSession)
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, _, t in NOTICES for w in t.split()})])
-    found = F.filter(
-        F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda x: F.array_contains(vocabulary, x["word"])
+    placed = files.where("words IS NOT NULL").select("file", F.posexplode("words").alias("at", "word"))
+    postings = materialize(placed.join(F.broadcast(index.select("word").distinct()), "word"), "postings")
+
+    # Words of the index by file, with the number of files that have them.
+    owned = materialize(postings.select("file", "word").distinct(), "file-words")
+    spread = owned.groupBy("word").agg(F.count("*").alias("n_files"))
+    words_of = index.groupBy("notice", "word").agg(F.max("is_key").alias("in_key"))
+    n_key_words = F.element_at(F.array(*[F.lit(len(set(key.split()))) for _, key, _ in NOTICES]), F.col("notice") + 1)
+    rare = (
+        owned.join(F.broadcast(words_of.join(spread, "word")), "word")
+        .groupBy("file", "notice")
+        .agg(F.count_if("in_key").alias("n_in_key"), F.slice(F.array_sort(F.collect_list(F.struct("n_files", "word"))), 1, RARE_WORDS).alias("rare"))
+        .where(F.col("n_in_key") == n_key_words)
+        .select("file", "notice", F.inline("rare"))
+        .drop("n_files")
     )
-    postings = materialize(files.where("words IS NOT NULL").select("file", F.inline(found)), "postings")
-
-    spread = postings.groupBy("word").agg(F.count_distinct("file").alias("n_files"))
-    ranked = index.join(F.broadcast(spread), "word", "left").fillna(0, ["n_files"]).groupBy("notice").agg(
-        F.slice(F.array_sort(F.collect_set(F.struct("n_files", "word"))), 1, RARE_WORDS).alias("rare")
-    )
-    rare = ranked.select("notice", F.inline("rare")).select("notice", "word")
-    rare_index = index.join(rare, ["notice", "word"]).select("notice", "word", "place")
     votes = (
-        postings.join(F.broadcast(rare_index), "word")
+        rare.join(F.broadcast(index.select("notice", "word", "place")), ["notice", "word"])
+        .join(postings, ["file", "word"])
         .groupBy("file", "notice", (F.col("at") - F.col("place")).alias("start"))
         .agg(F.count_distinct("word").alias("votes"))
         .where(F.col("votes") >= (RARE_WORDS + 1) // 2)
         .select("file", "notice", "start")
     )
+    # Where each word of the notice should stand, and whether it does.
     in_place = (
-        votes.join(postings, "file")
-        .join(F.broadcast(index), ["notice", "word"])
-        .where(F.col("at") - F.col("place") == F.col("start"))
+        votes.join(F.broadcast(index), "notice")
+        .withColumn("at", F.col("start") + F.col("place"))
+        .join(postings, ["file", "at", "word"])
         .groupBy("file", "notice", "start", "label", "n_notice")
         .agg(F.count("*").alias("n_found"), F.count_if("is_key").alias("n_key"))
     )
